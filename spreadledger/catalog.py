@@ -121,7 +121,7 @@ def dedup_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_snapshots_by_book(spark: SparkSession, root: str) -> DataFrame:
-    return ob.dedup_snapshots(_t(spark, root, "book_snapshots"), keys=("book", "updated_at", "sequence"))
+    return ob.dedup_snapshots(_t(spark, root, "book_snapshots"), keys=("book", "updated_at", "sequence"), keys_first=True)
 
 
 def spread_report(spark: SparkSession, root: str) -> DataFrame:

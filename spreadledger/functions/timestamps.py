@@ -66,7 +66,8 @@ def utc_slot(ts: Column | str, minutes: int = 10) -> Column:
     secs = _epoch_seconds(ts)
     minute_of_day = F.pmod(secs, F.lit(SECONDS_PER_DAY)).cast("long") / 60
     slot_minute = (F.floor(minute_of_day / minutes) * minutes).cast("int")
-    return F.format_string("%02d%02d", (slot_minute / 60).cast("int"), F.pmod(slot_minute, F.lit(60)))
+    text = F.format_string("%02d%02d", (slot_minute / 60).cast("int"), F.pmod(slot_minute, F.lit(60)))
+    return F.when(secs.isNotNull(), text)
 
 
 def utc_parts(ts: Column | str) -> dict[str, Column]:
@@ -77,5 +78,5 @@ def utc_parts(ts: Column | str) -> dict[str, Column]:
         "year": F.date_format(day, "yyyy"),
         "month": F.date_format(day, "MM"),
         "day": F.date_format(day, "dd"),
-        "hour": F.format_string("%02d", hour),
+        "hour": F.when(hour.isNotNull(), F.format_string("%02d", hour)),
     }

@@ -92,12 +92,15 @@ def top_of_book(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def dedup_snapshots(snapshots: DataFrame, keys: Sequence[str] = ("updated_at", "sequence")) -> DataFrame:
+def dedup_snapshots(
+    snapshots: DataFrame, keys: Sequence[str] = ("updated_at", "sequence"), keys_first: bool = False
+) -> DataFrame:
     """One row per distinct key (NULL equal to NULL), keeping the copy that
     arrived first; ties are resolved arbitrarily as tied rows are normally copies.
 
     ``keys`` may include ``book`` (the first bid's book) so that books sharing a
-    time and sequence stay apart.
+    time and sequence stay apart. Columns keep the table's order unless
+    ``keys_first`` puts the key columns in front.
     """
     keys = list(keys)
     frame = snapshots
@@ -106,7 +109,10 @@ def dedup_snapshots(snapshots: DataFrame, keys: Sequence[str] = ("updated_at", "
     rest = [c for c in snapshots.columns if c not in keys]
     kept = F.min_by(F.struct(*rest), "arrived_at")
     out = frame.groupBy(*keys).agg(kept.alias("_kept"))
-    return out.select(*keys, *[F.col("_kept")[c].alias(c) for c in rest])
+    kept_cols = {c: F.col("_kept")[c].alias(c) for c in rest}
+    if keys_first:
+        return out.select(*keys, *kept_cols.values())
+    return out.select(*[kept_cols.get(c, F.col(c)) for c in snapshots.columns])
 
 
 def _priced_snapshots(snapshots: DataFrame) -> DataFrame:
