@@ -6,8 +6,7 @@ WITH priced AS (
 ),
 snap AS (
     SELECT orderbook_timestamp, sequence,
-           arg_min(struct_pack(book := book, bid := bid, ask := ask), arrived_at) AS v,
-           MIN(arrived_at) AS first_arrival
+           MIN(struct_pack(arrived_at := arrived_at, book := book, bid := bid, ask := ask)) AS v
     FROM priced GROUP BY orderbook_timestamp, sequence
 ), report AS (
     SELECT orderbook_timestamp, v.book AS book, v.bid AS bid, v.ask AS ask,

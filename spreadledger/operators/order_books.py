@@ -96,7 +96,8 @@ def dedup_snapshots(
     snapshots: DataFrame, keys: Sequence[str] = ("updated_at", "sequence"), keys_first: bool = False
 ) -> DataFrame:
     """One row per distinct key (NULL equal to NULL), keeping the copy that
-    arrived first; ties are resolved arbitrarily as tied rows are normally copies.
+    arrived first; copies that arrived at the same instant are ordered by their
+    content, so reruns always keep the same row.
 
     ``keys`` may include ``book`` (the first bid's book) so that books sharing a
     time and sequence stay apart. Columns keep the table's order unless
@@ -107,7 +108,8 @@ def dedup_snapshots(
     if "book" in keys and "book" not in snapshots.columns:
         frame = frame.withColumn("book", first_bid_book("bids"))
     rest = [c for c in snapshots.columns if c not in keys]
-    kept = F.min_by(F.struct(*rest), "arrived_at")
+    order = ["arrived_at"] + [c for c in rest if c != "arrived_at"]
+    kept = F.min(F.struct(*order))
     out = frame.groupBy(*keys).agg(kept.alias("_kept"))
     kept_cols = {c: F.col("_kept")[c].alias(c) for c in rest}
     if keys_first:
@@ -129,16 +131,17 @@ def _priced_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def distinct_priced_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per snapshot (equal instant and sequence, NULLs equal) with the
-    values of its first-arrived copy, plus ``first_arrival``."""
-    first = F.min_by(F.struct("book", "bid", "ask"), "arrived_at")
+    values of its first-arrived copy, plus ``first_arrival``. Copies that
+    arrived at the same instant are ordered by their values, so reruns agree."""
+    first = F.min(F.struct("arrived_at", "book", "bid", "ask"))
     return (
         _priced_snapshots(snapshots)
         .groupBy("orderbook_timestamp", "sequence")
-        .agg(first.alias("_first"), F.min("arrived_at").alias("first_arrival"))
+        .agg(first.alias("_first"))
         .select(
             "orderbook_timestamp",
             "sequence",
-            "first_arrival",
+            F.col("_first.arrived_at").alias("first_arrival"),
             F.col("_first.book").alias("book"),
             F.col("_first.bid").alias("bid"),
             F.col("_first.ask").alias("ask"),
