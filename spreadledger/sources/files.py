@@ -70,13 +70,19 @@ def scan_landing(
 
 
 def _cast_by_name(frame: DataFrame, schema: T.StructType) -> DataFrame:
+    """Columns of ``schema`` picked by name from text columns. Text stays as
+    found; for other types an empty field is NULL and anything else must cast."""
     present = set(frame.columns)
-    return frame.select(
-        *[
-            (F.col(f"`{f.name}`") if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+
+    def typed(field: T.StructField):
+        if field.name not in present:
+            return F.lit(None).cast(field.dataType)
+        text = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, T.StringType):
+            return text
+        return F.when(text != "", text).cast(field.dataType)
+
+    return frame.select(*[typed(f).alias(f.name) for f in schema.fields])
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
