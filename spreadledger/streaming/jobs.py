@@ -92,9 +92,15 @@ def stream_spread_report(
 ) -> StreamingQuery:
     """Publishes deduplicated spreads into ``report_date``/``slot`` directories as
     snapshots land. Use a root of its own: the stream's commit log would hide
-    files a batch refresh writes into the same folder."""
+    files a batch refresh writes into the same folder.
+
+    Rows are grouped by slot before the sink, so each micro-batch writes one
+    file per slot it touches rather than one per task and slot; a micro-batch
+    spans minutes of snapshots, so no slot grows without bound.
+    """
     writer = (
         streaming_spread_rows(snapshots, lateness)
+        .repartition(*REPORT_PARTITIONS)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy(*REPORT_PARTITIONS)
