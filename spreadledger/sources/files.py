@@ -105,27 +105,6 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
     return _cast_by_name(raw, schema)
 
 
-def _member_rows(content: bytes, member: str, names: list[str], batch_rows: int) -> Iterator[pd.DataFrame]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        with archive.open(member) as raw:
-            text = io.TextIOWrapper(raw, encoding="utf-8", newline="")
-            # QUOTE_NOTNULL reads an unquoted empty field as None and "" as ''.
-            reader = csv.reader(text, quoting=csv.QUOTE_NOTNULL)
-            header = next(reader, None)
-            if header is None:
-                return
-            index = {name: i for i, name in enumerate(header)}
-            picks = [index.get(name) for name in names]
-            batch: list[list[str | None]] = []
-            for record in reader:
-                batch.append([record[i] if i is not None and i < len(record) else None for i in picks])
-                if len(batch) >= batch_rows:
-                    yield pd.DataFrame(batch, columns=names, dtype=object)
-                    batch = []
-            if batch:
-                yield pd.DataFrame(batch, columns=names, dtype=object)
-
-
 def scan_zipped_csv(
     spark: SparkSession,
     path: str,
@@ -140,10 +119,31 @@ def scan_zipped_csv(
     names = [f.name for f in schema.fields]
     text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
 
+    # Self-contained, so executors need only the standard library and pandas.
+    def member_rows(content: bytes) -> Iterator[pd.DataFrame]:
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            with archive.open(member) as raw:
+                text = io.TextIOWrapper(raw, encoding="utf-8", newline="")
+                # QUOTE_NOTNULL reads an unquoted empty field as None and "" as ''.
+                reader = csv.reader(text, quoting=csv.QUOTE_NOTNULL)
+                header = next(reader, None)
+                if header is None:
+                    return
+                index = {name: i for i, name in enumerate(header)}
+                picks = [index.get(name) for name in names]
+                batch: list[list[str | None]] = []
+                for record in reader:
+                    batch.append([record[i] if i is not None and i < len(record) else None for i in picks])
+                    if len(batch) >= batch_rows:
+                        yield pd.DataFrame(batch, columns=names, dtype=object)
+                        batch = []
+                if batch:
+                    yield pd.DataFrame(batch, columns=names, dtype=object)
+
     def unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for archives in batches:
             for content in archives["content"]:
-                yield from _member_rows(bytes(content), member, names, batch_rows)
+                yield from member_rows(bytes(content))
 
     archives = (
         spark.read.format("binaryFile")
