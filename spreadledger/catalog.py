@@ -152,6 +152,10 @@ def crossed_books(spark: SparkSession, root: str) -> DataFrame:
     return ob.crossed_books(spread_report_slots(spark, root))
 
 
+def daily_spread_summary(spark: SparkSession, root: str, threshold: float = ob.DEFAULT_THRESHOLD) -> DataFrame:
+    return ob.daily_spread_summary(spread_report_slots(spark, root), threshold)
+
+
 def approx_spread_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return ob.approx_spread_quantiles(spread_report_slots(spark, root))
 

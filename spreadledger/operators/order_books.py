@@ -235,3 +235,17 @@ def approx_spread_quantiles(
             F.col("_q")[1].alias("p95"),
         )
     )
+
+
+def daily_spread_summary(report_slots: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per book and UTC day: snapshots, priced snapshots, mean and widest spread,
+    rows above the threshold and crossed books; the daily view of the report."""
+    spread = F.col("spread")
+    return report_slots.groupBy("book", "report_date").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.count(spread).alias("priced"),
+        F.avg(spread).alias("avg_spread"),
+        F.max(spread).alias("max_spread"),
+        F.count_if(spread > F.lit(threshold)).alias("over_limit"),
+        F.count_if(F.col("bid") > F.col("ask")).alias("crossed"),
+    )

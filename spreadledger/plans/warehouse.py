@@ -25,6 +25,7 @@ from spreadledger.schemas import (
     DIM_USERS,
     FCT_LOGINS_SUMMARY,
     FCT_TRANSACTIONS_SUMMARY,
+    MERGED_DAYS,
     USER_IDS,
     WITHDRAWALS,
 )
@@ -113,7 +114,7 @@ def start_dim_users(spark: SparkSession, user_ids: DataFrame, root: str) -> Data
     empty record of merged days."""
     layout = WarehouseLayout(root.rstrip("/"))
     write_table(empty_dim_users(user_ids), layout.dim_users)
-    write_table(spark.createDataFrame([], "date date, merged_at timestamp"), layout.merged_days)
+    write_table(spark.createDataFrame([], MERGED_DAYS), layout.merged_days)
     return scan_partitions(spark, layout.dim_users, DIM_USERS)
 
 
@@ -143,4 +144,4 @@ def upsert_dim_users(
 
 def merged_days(spark: SparkSession, root: str) -> DataFrame:
     """The days merged into the stored dimension, with when they were merged."""
-    return scan_partitions(spark, WarehouseLayout(root.rstrip("/")).merged_days, "date date, merged_at timestamp")
+    return scan_partitions(spark, WarehouseLayout(root.rstrip("/")).merged_days, MERGED_DAYS)

@@ -131,6 +131,11 @@ DIM_USERS = T.StructType(
     ]
 )
 
+# The record of days merged into the stored dimension.
+MERGED_DAYS = T.StructType(
+    [T.StructField("date", T.DateType()), T.StructField("merged_at", T.TimestampType())]
+)
+
 # Raw exports by name, as the warehouse reads them.
 EXPORTS = {
     "deposits": DEPOSITS,

@@ -180,4 +180,4 @@ def scan_partitions(
         end = start if end is None else end
         lo, hi = (F.lit(dt.date.fromisoformat(str(v))) for v in (start, end))
         frame = frame.where(F.col(partition).between(lo, hi))
-    return frame
+    return frame.select(*schema.fieldNames())
