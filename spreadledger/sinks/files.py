@@ -24,7 +24,14 @@ from spreadledger.schemas import LANDING_PARTITIONS, without
 def _writer(frame: DataFrame, fmt: str):
     writer = frame.write.format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True).option("escape", '"').option("emptyValue", '""')
+        # Text is stored as found: no trimming, quotes doubled, '' kept apart from NULL.
+        writer = (
+            writer.option("header", True)
+            .option("escape", '"')
+            .option("emptyValue", '""')
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+        )
     return writer
 
 

@@ -78,3 +78,24 @@ def test_scan_order_books_reads_json_at_any_depth_only(spark, scratch):
     assert len(rows) == 8
     assert sorted(r.sequence for r in rows) == ["1"] * 4 + ["2"] * 4
     assert all(r.asks is None for r in rows if r.sequence == "2")
+
+
+def test_partitioned_tables_round_trip_in_csv_and_parquet(spark, scratch):
+    from spreadledger.schemas import FCT_TRANSACTIONS_SUMMARY
+    from spreadledger.sinks import write_daily_partitions
+    from spreadledger.sources import scan_partitions
+    import datetime as dt
+
+    # Made-up fact rows with text that needs quoting, an empty text and NULLs.
+    rows = [
+        (dt.date(2023, 6, 1), "u1", "mxn", 1.25, 0.0, 1, 0, 1),
+        (dt.date(2023, 6, 1), 'u"2', " mxn, x", None, 2.5, 0, 1, 3),
+        (dt.date(2023, 6, 2), "", None, 0.0, -1e-7, 0, 0, 2),
+    ]
+    frame = spark.createDataFrame(rows, FCT_TRANSACTIONS_SUMMARY)
+    for fmt in ("parquet", "csv"):
+        root = os.path.join(scratch, fmt)
+        write_daily_partitions(frame, root, "2023-06-01", "2023-06-02", fmt=fmt)
+        back = scan_partitions(spark, root, FCT_TRANSACTIONS_SUMMARY, fmt=fmt)
+        assert back.schema == FCT_TRANSACTIONS_SUMMARY
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, frame.collect()))
