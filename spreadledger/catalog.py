@@ -53,7 +53,8 @@ def _login_fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _dim(spark: SparkSession, root: str, logins_only: bool = False) -> DataFrame:
-    return wh.dim_users(_t(spark, root, "user_ids"), _tx_fact(spark, root), _login_fact(spark, root), logins_only)
+    t = {n: _t(spark, root, n) for n in ("user_ids", "deposits", "withdrawals", "app_events")}
+    return wh.dim_users_from_exports(t["user_ids"], t["deposits"], t["withdrawals"], t["app_events"], logins_only)
 
 
 def _placed_range(frames: list[DataFrame]) -> tuple[dt.date, dt.date] | None:

@@ -176,6 +176,47 @@ def dim_users(user_ids: DataFrame, tx_fact: DataFrame, login_fact: DataFrame, lo
     )
 
 
+def latest_activity(
+    deposits: DataFrame, withdrawals: DataFrame, app_events: DataFrame, logins_only: bool = False
+) -> DataFrame:
+    """Per user, the latest completed deposit, completed withdrawal and event
+    days straight from the placed export rows.
+
+    Equal to taking them from the two facts: a user has ``deposit_tx > 0`` on a
+    day exactly when a completed deposit is placed on it, and a login-fact row
+    exactly when an event is. One pre-aggregated group-by replaces the facts'
+    distinct and aggregation shuffles.
+    """
+    none = F.lit(None).cast("date")
+    day = placed_day("event_timestamp")
+    complete = F.col("tx_status") == F.lit(COMPLETE)
+    dep = deposits.select("user_id", F.when(complete, day).alias("dep"), none.alias("wd"), none.alias("login"))
+    wd = withdrawals.select("user_id", none.alias("dep"), F.when(complete, day).alias("wd"), none.alias("login"))
+    login_day = F.when(F.col("event_name").contains(LOGIN_TEXT), day) if logins_only else day
+    events = app_events.select("user_id", none.alias("dep"), none.alias("wd"), login_day.alias("login"))
+    return (
+        dep.unionByName(wd)
+        .unionByName(events)
+        .groupBy("user_id")
+        .agg(
+            F.max("dep").alias("latest_deposit_ts"),
+            F.max("wd").alias("latest_withdrawal_ts"),
+            F.max("login").alias("latest_login_ts"),
+        )
+    )
+
+
+def dim_users_from_exports(
+    user_ids: DataFrame, deposits: DataFrame, withdrawals: DataFrame, app_events: DataFrame, logins_only: bool = False
+) -> DataFrame:
+    """:func:`dim_users` computed from the exports without building the facts:
+    one aggregation shuffle plus the join of the user list."""
+    latest = latest_activity(deposits, withdrawals, app_events, logins_only)
+    users = user_ids.select(F.col("user_id").alias("id"))
+    joined = users.join(latest, users["id"] == latest["user_id"], "left")
+    return joined.select("id", "latest_deposit_ts", "latest_withdrawal_ts", "latest_login_ts")
+
+
 def empty_dim_users(user_ids: DataFrame) -> DataFrame:
     """The dimension before any day is merged: every listed user, no dates."""
     none = F.lit(None).cast("date")

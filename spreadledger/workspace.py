@@ -8,6 +8,7 @@ executor can read what another wrote and a lost executor loses nothing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -29,12 +30,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use ``fallback`` as the checkpoint folder only when the session has none."""
+def ensure_checkpoint_dir(spark: SparkSession, fallback: Callable[[], str]) -> str:
+    """Set the checkpoint folder to ``fallback()`` only when the session has none
+    (for local runs and tests); a configured folder is always kept."""
     try:
         return checkpoint_root(spark)
     except RuntimeError:
-        spark.sparkContext.setCheckpointDir(fallback)
+        spark.sparkContext.setCheckpointDir(fallback())
         return checkpoint_root(spark)
 
 

@@ -24,7 +24,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    workspace.ensure_checkpoint_dir(session, tempfile.mkdtemp(prefix="spreadledger-test-ckpt-"))
+    workspace.ensure_checkpoint_dir(session, lambda: tempfile.mkdtemp(prefix="spreadledger-test-ckpt-"))
     yield session
 
 

@@ -192,3 +192,13 @@ def test_daily_merges_in_any_order_and_twice_equal_the_rebuild(spark, scratch):
     assert _rows(dim) == expected
     merged = sorted(r.date for r in wplan.merged_days(spark, root).collect())
     assert merged == [D1, D2, dt.date(2023, 6, 3), dt.date(2023, 6, 3)]
+
+
+def test_dimension_from_exports_equals_dimension_from_facts(spark, sf_dir):
+    t = {n: spark.read.parquet(f"{sf_dir}/{n}.parquet") for n in ("user_ids", "deposits", "withdrawals", "app_events")}
+    tx = wh.fct_transactions_summary(t["deposits"], t["withdrawals"])
+    logins = wh.fct_logins_summary(t["app_events"])
+    for only in (False, True):
+        a = wh.dim_users(t["user_ids"], tx, logins, logins_only=only)
+        b = wh.dim_users_from_exports(t["user_ids"], t["deposits"], t["withdrawals"], t["app_events"], logins_only=only)
+        assert _rows(a) == _rows(b)
