@@ -58,16 +58,13 @@ def _dim(spark: SparkSession, root: str, logins_only: bool = False) -> DataFrame
 
 
 def _placed_range(frames: list[DataFrame]) -> tuple[dt.date, dt.date] | None:
-    """First and last placed day over the exports, from one aggregate each."""
-    bounds = []
+    """First and last placed day over the exports, from one global aggregate."""
+    days = None
     for frame in frames:
-        day = placed_day("event_timestamp")
-        row = frame.agg(F.min(day).alias("lo"), F.max(day).alias("hi")).first()
-        if row["lo"] is not None:
-            bounds.append((row["lo"], row["hi"]))
-    if not bounds:
-        return None
-    return min(b[0] for b in bounds), max(b[1] for b in bounds)
+        part = frame.select(placed_day("event_timestamp").alias("day"))
+        days = part if days is None else days.unionByName(part)
+    row = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    return None if row["lo"] is None else (row["lo"], row["hi"])
 
 
 def most_active_user(spark: SparkSession, root: str) -> str | None:

@@ -4,6 +4,8 @@ dimension, by full rebuild over a range of days or by daily merges."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,6 +67,14 @@ class WarehouseLayout:
         return f"{self.root}/dim_users_merged_days"
 
 
+def _run_together(writes: list[Callable[[], object]]) -> None:
+    """Submits independent table writes as concurrent Spark jobs, so that small
+    writes do not leave executors idle; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(write) for write in writes]:
+            future.result()
+
+
 def _raw_schema(name: str) -> T.StructType:
     return T.StructType(RAW_TABLES[name].fields + [T.StructField("date", T.DateType())])
 
@@ -87,17 +97,22 @@ def refresh_warehouse(
     layout = WarehouseLayout(root.rstrip("/"))
     first, last = dt.date.fromisoformat(str(first)), dt.date.fromisoformat(str(last))
 
-    for name in RAW_TABLES:
-        write_daily_partitions(with_day(exports[name]), layout.raw(name), first, last)
-    write_table(exports["user_ids"].select("user_id"), layout.user_ids)
+    _run_together(
+        [lambda name=name: write_daily_partitions(with_day(exports[name]), layout.raw(name), first, last) for name in RAW_TABLES]
+        + [lambda: write_table(exports["user_ids"].select("user_id"), layout.user_ids)]
+    )
 
     def stored(name: str) -> DataFrame:
         return scan_partitions(spark, layout.raw(name), _raw_schema(name), start=first, end=last)
 
     transactions = union_transactions(stored("deposits").drop("date"), stored("withdrawals").drop("date"))
-    write_daily_partitions(summarise_transactions(transactions), layout.fct_transactions_summary, first, last)
-    write_daily_partitions(
-        fct_logins_summary(stored("app_events").drop("date")), layout.fct_logins_summary, first, last
+    _run_together(
+        [
+            lambda: write_daily_partitions(summarise_transactions(transactions), layout.fct_transactions_summary, first, last),
+            lambda: write_daily_partitions(
+                fct_logins_summary(stored("app_events").drop("date")), layout.fct_logins_summary, first, last
+            ),
+        ]
     )
 
     dim = dim_users(

@@ -65,11 +65,17 @@ def _partition_path(root: str, values: dict[str, object]) -> str:
     return root.rstrip("/") + "/" + "/".join(f"{k}={v}" for k, v in values.items())
 
 
-def stored_partitions(spark, root: str, partition_by: Sequence[str], fmt: str = "parquet") -> set[tuple[str, ...]]:
+def stored_partitions(
+    spark, root: str, partition_by: Sequence[str], fmt: str = "parquet", schema=None
+) -> set[tuple[str, ...]]:
     """Partition values (as text) that currently hold files under ``root``, from
-    the file listing alone; no data is read. Empty for a missing root."""
+    the file listing alone; no data or footer is read when ``schema`` is given.
+    Empty for a missing root."""
     try:
-        files = spark.read.format(fmt).load(root).inputFiles()
+        reader = spark.read.format(fmt)
+        if schema is not None:
+            reader = reader.schema(schema)
+        files = reader.load(root).inputFiles()
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return set()
@@ -99,11 +105,14 @@ def replace_partitions(
     partition across tasks and packs small ones together.
 
     ``requested`` lists the partition values the caller rebuilt; those that came
-    out empty but hold stored files are replaced by an empty partition. The set
-    of partitions written is observed during the same write (no second pass)
-    and is bounded by the request. Returns the partitions that were cleared.
+    out empty but held stored files before the write are replaced by an empty
+    partition. The stored partitions come from the file listing (nothing is
+    read; a new table costs nothing), and the set written is observed during the
+    same write, bounded by the request. Returns the partitions that were cleared.
     """
     cols = list(partition_by)
+    spark = frame.sparkSession
+    existing = set() if requested is None else stored_partitions(spark, root, cols, fmt, frame.schema)
     seen = Observation("partitions_written")
     observed = frame.hint("rebalance", *cols).observe(seen, F.collect_set(F.struct(*cols)).alias("parts"))
     (
@@ -117,8 +126,7 @@ def replace_partitions(
         return []
     written = {tuple(str(v) for v in row) for row in seen.get["parts"]}
     wanted = {tuple(str(v) for v in r) for r in requested}
-    spark = frame.sparkSession
-    stale = sorted((wanted - written) & stored_partitions(spark, root, cols, fmt))
+    stale = sorted((wanted - written) & existing)
     if stale:
         empty = spark.createDataFrame([], without(frame.schema, *cols))
         for values in stale:
