@@ -306,19 +306,14 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_dim_users(spark: SparkSession, root: str) -> DataFrame:
     out = workspace.run_folder(spark, "dim-upsert")
-    layout = wplan.WarehouseLayout(out)
     exports = {name: _t(spark, root, name) for name in ("deposits", "withdrawals", "app_events")}
     days = _placed_range(list(exports.values()))
     dim = wplan.start_dim_users(spark, _t(spark, root, "user_ids"), out)
     if days is None:
         return dim
-    write_daily_partitions(_tx_fact(spark, root), layout.fct_transactions_summary, *days)
-    write_daily_partitions(_login_fact(spark, root), layout.fct_logins_summary, *days)
-    tx = scan_partitions(spark, layout.fct_transactions_summary, FCT_TRANSACTIONS_SUMMARY)
-    logins = scan_partitions(spark, layout.fct_logins_summary, FCT_LOGINS_SUMMARY)
-    placed = tx.select("date").union(logins.select("date")).distinct().orderBy("date")
-    for row in placed.toLocalIterator():
-        dim = wplan.upsert_dim_users(spark, out, row["date"], tx, logins)
+    activity = wplan.store_daily_activity(spark, out, _tx_fact(spark, root), _login_fact(spark, root), *days)
+    for row in activity.select("date").distinct().orderBy("date").toLocalIterator():
+        dim = wplan.upsert_dim_users(spark, out, row["date"], activity)
     return dim
 
 

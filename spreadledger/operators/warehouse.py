@@ -228,16 +228,47 @@ def empty_dim_users(user_ids: DataFrame) -> DataFrame:
     )
 
 
+def daily_user_activity(tx_fact: DataFrame, login_fact: DataFrame) -> DataFrame:
+    """One row per (date, user_id) present in either fact: the date itself in
+    ``latest_deposit_ts`` when a completed deposit happened that day, likewise
+    for withdrawals, and in ``latest_login_ts`` for any event. It is what a
+    day contributes to the dimension, ready to merge."""
+    none = F.lit(None).cast("date")
+    day = F.col("date")
+    tx = tx_fact.select(
+        "date",
+        "user_id",
+        F.when(F.col("deposit_tx") > 0, day).alias("dep"),
+        F.when(F.col("withdrawal_tx") > 0, day).alias("wd"),
+        none.alias("login"),
+    )
+    logins = login_fact.select("date", "user_id", none.alias("dep"), none.alias("wd"), day.alias("login"))
+    return (
+        tx.unionByName(logins)
+        .groupBy("date", "user_id")
+        .agg(
+            F.max("dep").alias("latest_deposit_ts"),
+            F.max("wd").alias("latest_withdrawal_ts"),
+            F.max("login").alias("latest_login_ts"),
+        )
+    )
+
+
+DIM_DATES = ("latest_deposit_ts", "latest_withdrawal_ts", "latest_login_ts")
+
+
+def merge_activity_into_dim(dim: DataFrame, activity: DataFrame) -> DataFrame:
+    """The dimension with activity merged in: each date becomes the later of
+    its value and the activity's. ``activity`` holds at most one row per user,
+    such as one day of :func:`daily_user_activity`. Merging is idempotent and
+    commutative, so days may be merged twice or in any order."""
+    merged = dim.join(activity, dim["id"] == activity["user_id"], "left")
+    return merged.select("id", *[F.greatest(dim[c], activity[c]).alias(c) for c in DIM_DATES])
+
+
 def merge_into_dim(dim: DataFrame, tx_fact: DataFrame, login_fact: DataFrame) -> DataFrame:
-    """The dimension with the given fact rows merged in: each date becomes the
-    later of its value and the latest matching fact day. Merging is idempotent
-    and commutative, so days may be merged twice or in any order."""
-    latest = _latest_by_user(tx_fact, login_fact, logins_only=False)
-    merged = dim.join(latest, dim["id"] == latest["user_id"], "left")
-    return merged.select(
-        "id",
-        *[
-            F.greatest(dim[c], latest[c]).alias(c)
-            for c in ("latest_deposit_ts", "latest_withdrawal_ts", "latest_login_ts")
-        ],
+    """The dimension with the given fact rows, of any days, merged in."""
+    per_user = daily_user_activity(tx_fact, login_fact).groupBy("user_id").agg(
+        *[F.max(c).alias(c) for c in DIM_DATES]
     )
+    return merge_activity_into_dim(dim, per_user)

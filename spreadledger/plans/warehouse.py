@@ -16,13 +16,15 @@ from spreadledger.operators.warehouse import (
     dim_users,
     empty_dim_users,
     fct_logins_summary,
-    merge_into_dim,
+    daily_user_activity,
+    merge_activity_into_dim,
     summarise_transactions,
     union_transactions,
     with_day,
 )
 from spreadledger.schemas import (
     APP_EVENTS,
+    DAILY_USER_ACTIVITY,
     DEPOSITS,
     DIM_USERS,
     FCT_LOGINS_SUMMARY,
@@ -62,6 +64,10 @@ class WarehouseLayout:
     def dim_users(self) -> str:
         return f"{self.root}/dim_users"
 
+    @property
+    def daily_activity(self) -> str:
+        return f"{self.root}/daily_user_activity"
+
     @property
     def merged_days(self) -> str:
         return f"{self.root}/dim_users_merged_days"
@@ -133,26 +139,35 @@ def start_dim_users(spark: SparkSession, user_ids: DataFrame, root: str) -> Data
     return scan_partitions(spark, layout.dim_users, DIM_USERS)
 
 
-def upsert_dim_users(
-    spark: SparkSession,
-    root: str,
-    day: dt.date | str,
-    tx_fact: DataFrame,
-    login_fact: DataFrame,
+def store_daily_activity(
+    spark: SparkSession, root: str, tx_fact: DataFrame, login_fact: DataFrame, first: dt.date | str, last: dt.date | str
 ) -> DataFrame:
-    """Merges one day's fact rows into the stored dimension and records the day.
+    """Stores what each day of the facts contributes to the dimension (one row
+    per user and day, partitioned by date) for the days ``first`` to ``last``,
+    so that each daily merge reads one small partition."""
+    layout = WarehouseLayout(root.rstrip("/"))
+    write_daily_partitions(daily_user_activity(tx_fact, login_fact), layout.daily_activity, first, last)
+    return scan_partitions(spark, layout.daily_activity, DAILY_USER_ACTIVITY)
+
+
+def upsert_dim_users(spark: SparkSession, root: str, day: dt.date | str, activity: DataFrame | None = None) -> DataFrame:
+    """Merges one day's facts into the stored dimension and records the day.
 
-    Only that day's facts are read, never the history. The merged table is
-    checkpointed to the shared checkpoint folder first, cutting its lineage from
-    the files it replaces, then written over the stored dimension.
+    The day's contribution comes from ``activity`` (by default the stored
+    daily activity, see :func:`store_daily_activity`); only that day's
+    partition is read, never the history. The merged table is checkpointed to
+    the shared checkpoint folder first, cutting its lineage from the files it
+    replaces, then written over the stored dimension.
     """
     layout = WarehouseLayout(root.rstrip("/"))
     day = dt.date.fromisoformat(str(day))
-    on_day = F.col("date") == F.lit(day)
+    if activity is None:
+        activity = scan_partitions(spark, layout.daily_activity, DAILY_USER_ACTIVITY)
+    of_day = activity.where(F.col("date") == F.lit(day)).drop("date")
     current = scan_partitions(spark, layout.dim_users, DIM_USERS)
-    merged = merge_into_dim(current, tx_fact.where(on_day), login_fact.where(on_day)).checkpoint(eager=True)
+    merged = merge_activity_into_dim(current, of_day).checkpoint(eager=True)
     write_table(merged, layout.dim_users)
-    record = spark.createDataFrame([(day,)], "date date").withColumn("merged_at", F.current_timestamp())
+    record = spark.range(1).select(F.lit(day).alias("date"), F.current_timestamp().alias("merged_at"))
     record.write.mode("append").parquet(layout.merged_days)
     return scan_partitions(spark, layout.dim_users, DIM_USERS)
 

@@ -131,6 +131,11 @@ DIM_USERS = T.StructType(
     ]
 )
 
+# What one day contributes to the user dimension, per user.
+DAILY_USER_ACTIVITY = T.StructType(
+    [T.StructField("date", T.DateType()), T.StructField("user_id", T.StringType())] + DIM_USERS.fields[1:]
+)
+
 # The record of days merged into the stored dimension.
 MERGED_DAYS = T.StructType(
     [T.StructField("date", T.DateType()), T.StructField("merged_at", T.TimestampType())]

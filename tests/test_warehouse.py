@@ -187,11 +187,14 @@ def test_daily_merges_in_any_order_and_twice_equal_the_rebuild(spark, scratch):
     expected = _rows(wh.dim_users(exports["user_ids"], tx, logins))
     root = os.path.join(scratch, "dim")
     wplan.start_dim_users(spark, exports["user_ids"], root)
+    wplan.store_daily_activity(spark, root, tx, logins, D1, "2023-06-03")
     for day in ("2023-06-03", "2023-06-01", "2023-06-03", "2023-06-02"):
-        dim = wplan.upsert_dim_users(spark, root, day, tx, logins)
+        dim = wplan.upsert_dim_users(spark, root, day)
     assert _rows(dim) == expected
     merged = sorted(r.date for r in wplan.merged_days(spark, root).collect())
     assert merged == [D1, D2, dt.date(2023, 6, 3), dt.date(2023, 6, 3)]
+    several_days = wh.merge_into_dim(wh.empty_dim_users(exports["user_ids"]), tx, logins)
+    assert _rows(several_days) == expected
 
 
 def test_dimension_from_exports_equals_dimension_from_facts(spark, sf_dir):
