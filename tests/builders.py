@@ -1,4 +1,4 @@
-"""Small hand-built inputs for the tests."""
+"""Small hand-built inputs for the tests. All ids, books and amounts are made up."""
 
 from __future__ import annotations
 

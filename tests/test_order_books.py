@@ -148,6 +148,7 @@ def test_refresh_replaces_only_requested_slots_and_clears_empty_ones(spark, scra
 
 
 def test_unwrap_keeps_only_successful_payload_objects(spark):
+    # Made-up replies for the test: a good one, a cut-short copy, errors and HTML.
     body = json.dumps({"success": True, "payload": {"asks": [], "bids": [{"book": "btc_mxn", "price": "1"}],
                                                     "updated_at": "2024-06-01T00:00:00+00:00", "sequence": 5}})
     t = dt.datetime(2024, 6, 1, 7, 30, tzinfo=UTC)

@@ -90,6 +90,7 @@ def test_check_stream_ends_equal_to_the_batch_check(spark, scratch):
 
 def test_landing_stream_equals_batch_landing_across_restarts(spark, scratch):
     def reply(i: int):
+        # Made-up replies for the test; every fifth body is deliberately cut short.
         body = json.dumps({"payload": {"asks": [{"book": "btc_mxn", "price": str(i), "amount": None}], "bids": [],
                                        "updated_at": "2024-06-01T00:00:00+00:00", "sequence": str(i % 3)}})
         book = ("btc_mxn", "usd_mxn", "eth_mxn", "BTC_MXN")[i % 4]
