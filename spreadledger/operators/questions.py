@@ -111,12 +111,13 @@ def active_users_by_day(tx_fact: DataFrame) -> DataFrame:
     return tx_fact.groupBy("date").agg(F.count_distinct("user_id").alias("active_users"))
 
 
-def approx_active_users_by_day(tx_fact: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
+def approx_active_users_by_day(tx_fact: DataFrame, rsd: float = 0.01, exact_below: int = 25) -> DataFrame:
     """Daily active users from a HyperLogLog++ sketch per day: one pre-aggregated
-    shuffle instead of a distinct per day. Days whose estimate is below
-    ``exact_below`` are recounted exactly from their own rows, so small days are
-    never off; the recount touches only those small days, selected by a join
-    against one row per day."""
+    shuffle instead of a distinct per day. At ``rsd=0.01`` small counts come
+    from linear counting, which is off by at most a hash collision or two, so
+    days whose estimate is below ``exact_below`` are recounted exactly from
+    their own rows and small days are never off. The recount touches only those
+    days, selected by a join against one row per day."""
     estimate = tx_fact.groupBy("date").agg(F.approx_count_distinct("user_id", rsd).alias("estimate"))
     small_days = estimate.where(F.col("estimate") < exact_below).select("date")
     exact = (
