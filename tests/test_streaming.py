@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 
 from spreadledger.operators import order_books as ob
 from spreadledger.plans.landing import land_order_book_responses
+from spreadledger.plans.spread_report import refresh_spread_report
 from spreadledger.schemas import BOOK_RESPONSES, BOOK_SNAPSHOTS, SPREAD_CHECK, SPREAD_REPORT_SLOTS
 from spreadledger.streaming import jobs
 from tests.builders import UTC, snapshot, snapshots
@@ -64,6 +65,10 @@ def test_report_stream_survives_restarts_without_repeats(spark, scratch):
     every = snapshots(spark, [r for p in parts for r in p])
     batch = {tuple(r) for r in ob.spread_report_slots(every).collect()}
     assert {tuple(r) for r in got} <= batch
+    # The batch refresh is the repair path: it publishes the late snapshot too.
+    repaired = refresh_spread_report(every, os.path.join(scratch, "repair"), "2024-06-01T00:00:00", "2024-06-01T01:00:00")
+    assert {tuple(r) for r in repaired.report.collect()} == batch
+    assert len(batch) == 7
 
     alerts_out, alerts_ckpt = os.path.join(scratch, "alerts"), os.path.join(scratch, "alerts-ckpt")
     for _ in range(2):
