@@ -409,5 +409,10 @@ def unlisted_users(spark: SparkSession, root: str) -> DataFrame:
     return q.unlisted_users(t["deposits"], t["withdrawals"], t["app_events"], t["user_ids"])
 
 
+def new_users_by_day(spark: SparkSession, root: str) -> DataFrame:
+    t = {n: _t(spark, root, n) for n in ("deposits", "withdrawals", "app_events")}
+    return q.new_users_by_day(t["deposits"], t["withdrawals"], t["app_events"])
+
+
 def duplicate_user_ids(spark: SparkSession, root: str) -> DataFrame:
     return q.duplicate_user_ids(_t(spark, root, "user_ids"))

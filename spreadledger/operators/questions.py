@@ -225,15 +225,8 @@ def unlisted_users(deposits: DataFrame, withdrawals: DataFrame, app_events: Data
     """Users acting in the exports but missing from the user list (exact text),
     with their first and last placed day and their placed rows. Rows are
     aggregated per user before the anti-join, so a hot user costs one row."""
-    def placed(frame: DataFrame) -> DataFrame:
-        return frame.select("user_id", placed_day("event_timestamp").alias("day")).where(
-            F.col("day").isNotNull()
-        )
-
     acting = (
-        placed(deposits)
-        .unionByName(placed(withdrawals))
-        .unionByName(placed(app_events))
+        _placed_users(deposits, withdrawals, app_events)
         .groupBy("user_id")
         .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("rows"))
     )
@@ -241,6 +234,26 @@ def unlisted_users(deposits: DataFrame, withdrawals: DataFrame, app_events: Data
     return acting.join(listed, "user_id", "left_anti")
 
 
+def _placed_users(deposits: DataFrame, withdrawals: DataFrame, app_events: DataFrame) -> DataFrame:
+    """(user_id, day) of every placed row of the three exports."""
+
+    def placed(frame: DataFrame) -> DataFrame:
+        return frame.select("user_id", placed_day("event_timestamp").alias("day")).where(
+            F.col("day").isNotNull()
+        )
+
+    return placed(deposits).unionByName(placed(withdrawals)).unionByName(placed(app_events))
+
+
+def new_users_by_day(deposits: DataFrame, withdrawals: DataFrame, app_events: DataFrame) -> DataFrame:
+    """Per day, how many users acted for the first time: their earliest placed
+    deposit, withdrawal or app event (any status or name) falls on it. Each
+    user's first day comes from one pre-aggregated group-by, so a hot user
+    costs one row per task before the shuffle."""
+    first = _placed_users(deposits, withdrawals, app_events).groupBy("user_id").agg(F.min("day").alias("date"))
+    return first.groupBy("date").agg(F.count(F.lit(1)).alias("new_users"))
+
+
 def duplicate_user_ids(user_ids: DataFrame) -> DataFrame:
     """Non-NULL user ids listed more than once, with their number of listings."""
     return (
