@@ -112,21 +112,25 @@ def replace_partitions(
     """
     cols = list(partition_by)
     spark = frame.sparkSession
-    existing = set() if requested is None else stored_partitions(spark, root, cols, fmt, frame.schema)
-    seen = Observation("partitions_written")
-    observed = frame.hint("rebalance", *cols).observe(seen, F.collect_set(F.struct(*cols)).alias("parts"))
+    wanted = set() if requested is None else {tuple(str(v) for v in r) for r in requested}
+    existing = stored_partitions(spark, root, cols, fmt, frame.schema) & wanted if wanted else set()
+    # Only requested partitions that already hold files can go stale; when
+    # there are none, the write needs no observation at all.
+    seen = Observation("partitions_written") if existing else None
+    rows = frame.hint("rebalance", *cols)
+    if seen is not None:
+        rows = rows.observe(seen, F.collect_set(F.struct(*cols)).alias("parts"))
     (
-        _writer(observed, fmt)
+        _writer(rows, fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .save(root)
     )
-    if requested is None:
+    if seen is None:
         return []
     written = {tuple(str(v) for v in row) for row in seen.get["parts"]}
-    wanted = {tuple(str(v) for v in r) for r in requested}
-    stale = sorted((wanted - written) & existing)
+    stale = sorted(existing - written)
     if stale:
         empty = spark.createDataFrame([], without(frame.schema, *cols))
         for values in stale:
