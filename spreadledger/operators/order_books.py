@@ -212,9 +212,7 @@ def spread_slot_stats(report_slots: DataFrame, threshold: float = DEFAULT_THRESH
     )
 
 
-def approx_spread_quantiles(
-    report_slots: DataFrame, quantiles: Sequence[float] = (0.5, 0.95), accuracy: int = 10000
-) -> DataFrame:
+def approx_spread_quantiles(report_slots: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 95th-percentile spread per book and day.
 
     ``percentile_approx`` keeps a mergeable quantile sketch per group, so a hot
@@ -223,7 +221,7 @@ def approx_spread_quantiles(
     priced = report_slots.where(
         F.col("spread").isNotNull() & F.col("book").isNotNull() & F.col("report_date").isNotNull()
     )
-    qs = F.percentile_approx("spread", list(quantiles), accuracy)
+    qs = F.percentile_approx("spread", [0.5, 0.95], accuracy)
     return (
         priced.groupBy("book", "report_date")
         .agg(F.count(F.lit(1)).alias("priced"), qs.alias("_q"))
