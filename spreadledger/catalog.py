@@ -274,15 +274,15 @@ def stored_fact_days(spark: SparkSession, root: str, first: str = MONTH_START, l
 
 
 def latest_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return wh.latest_transactions(_tx_fact(spark, root))
+    return wh.latest_transactions_from_exports(_t(spark, root, "deposits"), _t(spark, root, "withdrawals"))
 
 
 def latest_logins(spark: SparkSession, root: str) -> DataFrame:
-    return wh.latest_logins(_login_fact(spark, root))
+    return wh.latest_logins_from_exports(_t(spark, root, "app_events"))
 
 
 def latest_true_logins(spark: SparkSession, root: str) -> DataFrame:
-    return wh.latest_logins(_login_fact(spark, root), logins_only=True)
+    return wh.latest_logins_from_exports(_t(spark, root, "app_events"), logins_only=True)
 
 
 def dim_users(spark: SparkSession, root: str) -> DataFrame:

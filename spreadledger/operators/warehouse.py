@@ -135,6 +135,27 @@ def latest_logins(login_fact: DataFrame, logins_only: bool = False) -> DataFrame
     return login_fact.groupBy("user_id").agg(F.max(day).alias("latest_login_ts"))
 
 
+def latest_transactions_from_exports(deposits: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """:func:`latest_transactions` straight from the placed transaction rows: a
+    user has ``deposit_tx > 0`` on a day exactly when a completed deposit is
+    placed on it. One pre-aggregated group-by instead of the fact's distinct,
+    its aggregation and a group-by per user."""
+    rows = union_transactions(deposits, withdrawals, distinct=False)
+    complete = F.col("tx_status") == F.lit(COMPLETE)
+    kind = F.col("transaction_type")
+    return rows.groupBy("user_id").agg(
+        F.max(F.when((kind == "deposit") & complete, F.col("date"))).alias("latest_deposit_ts"),
+        F.max(F.when((kind == "withdrawal") & complete, F.col("date"))).alias("latest_withdrawal_ts"),
+    )
+
+
+def latest_logins_from_exports(app_events: DataFrame, logins_only: bool = False) -> DataFrame:
+    """:func:`latest_logins` straight from the placed app events, in one group-by."""
+    placed = with_day(app_events).where(F.col("date").isNotNull())
+    day = F.when(F.col("event_name").contains(LOGIN_TEXT), F.col("date")) if logins_only else F.col("date")
+    return placed.groupBy("user_id").agg(F.max(day).alias("latest_login_ts"))
+
+
 def _latest_by_user(tx_fact: DataFrame, login_fact: DataFrame, logins_only: bool) -> DataFrame:
     """The three latest days of every user in one aggregation (one shuffle)
     instead of one per fact plus a join between them."""

@@ -205,3 +205,12 @@ def test_dimension_from_exports_equals_dimension_from_facts(spark, sf_dir):
         a = wh.dim_users(t["user_ids"], tx, logins, logins_only=only)
         b = wh.dim_users_from_exports(t["user_ids"], t["deposits"], t["withdrawals"], t["app_events"], logins_only=only)
         assert _rows(a) == _rows(b)
+
+
+def test_latest_days_from_exports_equal_those_from_facts(spark, sf_dir):
+    t = {n: spark.read.parquet(f"{sf_dir}/{n}.parquet") for n in ("deposits", "withdrawals", "app_events")}
+    tx = wh.fct_transactions_summary(t["deposits"], t["withdrawals"])
+    logins = wh.fct_logins_summary(t["app_events"])
+    assert _rows(wh.latest_transactions(tx)) == _rows(wh.latest_transactions_from_exports(t["deposits"], t["withdrawals"]))
+    for only in (False, True):
+        assert _rows(wh.latest_logins(logins, only)) == _rows(wh.latest_logins_from_exports(t["app_events"], only))
