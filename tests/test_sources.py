@@ -99,3 +99,22 @@ def test_partitioned_tables_round_trip_in_csv_and_parquet(spark, scratch):
         back = scan_partitions(spark, root, FCT_TRANSACTIONS_SUMMARY, fmt=fmt)
         assert back.schema == FCT_TRANSACTIONS_SUMMARY
         assert sorted(map(repr, back.collect())) == sorted(map(repr, frame.collect()))
+
+
+def test_landing_reads_prune_capture_hours(spark, scratch):
+    import datetime as dt
+
+    from spreadledger.plans.landing import land_order_book_responses
+    from spreadledger.sources import scan_landing
+    from tests.builders import UTC, responses
+
+    # Made-up replies captured at 05:10, 06:10, 07:10 and 08:10 UTC.
+    body = json.dumps({"payload": {"asks": [], "bids": [], "updated_at": None, "sequence": "1"}})
+    t0 = dt.datetime(2024, 6, 1, 5, 10, tzinfo=UTC)
+    frame = responses(spark, [(i, t0 + dt.timedelta(hours=i), "btc_mxn", 200, body) for i in range(4)])
+    root = os.path.join(scratch, "landing")
+    land_order_book_responses(frame, root)
+    window = scan_landing(spark, root, dt.datetime(2024, 6, 1, 6), dt.datetime(2024, 6, 1, 7, 59))
+    assert sorted(r.hour for r in window.collect()) == ["06", "07"]
+    plan = window._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "hour" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]

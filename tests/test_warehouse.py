@@ -214,3 +214,16 @@ def test_latest_days_from_exports_equal_those_from_facts(spark, sf_dir):
     assert _rows(wh.latest_transactions(tx)) == _rows(wh.latest_transactions_from_exports(t["deposits"], t["withdrawals"]))
     for only in (False, True):
         assert _rows(wh.latest_logins(logins, only)) == _rows(wh.latest_logins_from_exports(t["app_events"], only))
+
+
+def test_filter_event_day_keeps_repeats_of_the_days_asked(spark):
+    frame = deposits(spark, [
+        ("2023-06-01 23:30:00-06:00", "u1", 1.0, "mxn", "complete"),
+        ("2023-06-01 23:30:00-06:00", "u1", 1.0, "mxn", "complete"),
+        ("2023-06-02T00:00:00Z", "u2", 1.0, "mxn", "complete"),
+        ("2023-06-03 00:00:00", "u3", 1.0, "mxn", "complete"),
+        (None, "u4", 1.0, "mxn", "complete"),
+    ])
+    one = wh.filter_event_day(frame, "2023-06-01")
+    assert [r.user_id for r in one.collect()] == ["u1", "u1"] and one.columns[-1] == "date"
+    assert sorted(r.user_id for r in wh.filter_event_day(frame, D1, D2).collect()) == ["u1", "u1", "u2"]
