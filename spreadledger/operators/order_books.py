@@ -108,7 +108,7 @@ def dedup_snapshots(
     if "book" in keys and "book" not in snapshots.columns:
         frame = frame.withColumn("book", first_bid_book("bids"))
     rest = [c for c in snapshots.columns if c not in keys]
-    order = ["arrived_at"] + [c for c in rest if c != "arrived_at"]
+    order = [c for c in ("arrived_at",) if c in rest] + [c for c in rest if c != "arrived_at"]
     kept = F.min(F.struct(*order))
     out = frame.groupBy(*keys).agg(kept.alias("_kept"))
     kept_cols = {c: F.col("_kept")[c].alias(c) for c in rest}
@@ -117,12 +117,20 @@ def dedup_snapshots(
     return out.select(*[kept_cols.get(c, F.col(c)) for c in snapshots.columns])
 
 
+def _arrival(snapshots: DataFrame) -> Column:
+    """The landing time; a landing zone read back without it (plain JSON lines)
+    gives NULL, and copies are then chosen by content alone."""
+    if "arrived_at" in snapshots.columns:
+        return F.col("arrived_at")
+    return F.lit(None).cast("timestamp")
+
+
 def _priced_snapshots(snapshots: DataFrame) -> DataFrame:
     """The narrow per-row columns the report needs, prices already reduced."""
     return snapshots.select(
         iso_instant("updated_at").alias("orderbook_timestamp"),
         "sequence",
-        "arrived_at",
+        _arrival(snapshots).alias("arrived_at"),
         first_bid_book("bids").alias("book"),
         best_bid("bids").alias("bid"),
         best_ask("asks").alias("ask"),

@@ -183,3 +183,25 @@ def test_landing_writes_ndjson_by_capture_hour_and_appends(spark, scratch):
     assert {tuple(r)[-4:] for r in landed.collect()} == {("2024", "06", "01", "07")}
     land_order_book_responses(frame, root)
     assert land_order_book_responses(frame.limit(0), root).count() == 6
+
+
+def test_refresh_from_a_landing_tree_without_arrival_times(spark, scratch):
+    from spreadledger.sources import scan_order_books
+
+    # Made-up landed lines: one snapshot landed twice, another once.
+    lines = [
+        {"asks": [{"book": "btc_mxn", "price": "101", "amount": "1"}], "bids": [{"book": "btc_mxn", "price": "100", "amount": "1"}],
+         "updated_at": "2024-06-01T00:05:00+00:00", "sequence": "1"},
+        {"asks": [{"book": "btc_mxn", "price": "110", "amount": "1"}], "bids": [{"book": "btc_mxn", "price": "100", "amount": "1"}],
+         "updated_at": "2024-06-01T00:15:00+00:00", "sequence": "2"},
+    ]
+    folder = os.path.join(scratch, "landing", "2024", "06", "01", "00")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "batch-1.json"), "w") as fh:
+        fh.write("\n".join(json.dumps(x) for x in lines + lines[:1]) + "\n")
+    landed = scan_order_books(spark, os.path.join(scratch, "landing"))
+    result = refresh_spread_report(landed, os.path.join(scratch, "report"), "2024-06-01T00:00:00", "2024-06-01T00:20:00")
+    rows = sorted((r.slot, r.bid, r.ask) for r in result.report.collect())
+    assert rows == [("0000", 100.0, 101.0), ("0010", 100.0, 110.0)]
+    assert result.check.asDict() == {"passed": False, "rows_over_limit": 1}
+    assert ob.dedup_snapshots(landed).count() == 2
