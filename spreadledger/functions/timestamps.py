@@ -25,12 +25,12 @@ def _col(c: Column | str) -> Column:
 
 def placed_day(text: Column | str) -> Column:
     """The date written at the start of ``text``; NULL unless the whole text is a
-    valid date and time. The zone is ignored: ``2020-01-02 23:30:00-06:00`` is
-    2020-01-02."""
+    valid date and time (year 0001 or later). The zone is ignored:
+    ``2020-01-02 23:30:00-06:00`` is 2020-01-02."""
     t = _col(text)
     wall_clock = F.concat(F.substring(t, 1, 10), F.lit(" "), F.substring(t, 12, 8))
     parsed = F.try_to_timestamp(wall_clock, F.lit("yyyy-MM-dd HH:mm:ss"))
-    return F.when(t.rlike(PLACEABLE_TEXT), parsed.cast("date"))
+    return F.when(t.rlike(PLACEABLE_TEXT) & (F.substring(t, 1, 4) != "0000"), parsed.cast("date"))
 
 
 def iso_instant(text: Column | str) -> Column:

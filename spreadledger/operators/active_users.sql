@@ -1,11 +1,13 @@
 -- active_users: reference result in DuckDB SQL over the input tables.
 WITH placed_rows AS (
     SELECT CASE WHEN regexp_full_match(event_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:[0-9]{2})?)?')
+              AND substr(event_timestamp, 1, 4) <> '0000'
               AND try_strptime(substr(event_timestamp, 1, 10) || ' ' || substr(event_timestamp, 12, 8), '%Y-%m-%d %H:%M:%S') IS NOT NULL
          THEN CAST(substr(event_timestamp, 1, 10) AS DATE) END AS date, user_id, 'withdrawal' AS transaction_type, interface, amount, currency, tx_status
     FROM withdrawals
     UNION ALL
     SELECT CASE WHEN regexp_full_match(event_timestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:[0-9]{2})?)?')
+              AND substr(event_timestamp, 1, 4) <> '0000'
               AND try_strptime(substr(event_timestamp, 1, 10) || ' ' || substr(event_timestamp, 12, 8), '%Y-%m-%d %H:%M:%S') IS NOT NULL
          THEN CAST(substr(event_timestamp, 1, 10) AS DATE) END AS date, user_id, 'deposit' AS transaction_type, CAST(NULL AS VARCHAR) AS interface, amount, currency, tx_status
     FROM deposits
