@@ -13,11 +13,13 @@ from spreadledger.operators.order_books import (
     DEFAULT_THRESHOLD,
     SLOT_MINUTES,
     filter_time_window,
+    spread_check_by_slot,
     spread_report_slots,
     spread_threshold_check,
 )
-from spreadledger.schemas import SPREAD_REPORT_SLOTS
+from spreadledger.schemas import SLOT_CHECKS, SPREAD_REPORT_SLOTS
 from spreadledger.sinks import write_report_partitions
+from spreadledger.sinks.files import stored_partitions
 from spreadledger.sources import scan_partitions
 
 log = logging.getLogger(__name__)
@@ -62,6 +64,37 @@ def read_report(spark, report_root: str, start: dt.datetime | None = None, end:
     return frame.select(*SPREAD_REPORT_SLOTS.fieldNames())
 
 
+def _same_slots(spark, report_root: str, slot_checks_root: str) -> bool:
+    """Whether every stored report slot has a stored check, from the listings alone."""
+    cols = ["report_date", "slot"]
+    report = stored_partitions(spark, report_root, cols, schema=SPREAD_REPORT_SLOTS)
+    return report == stored_partitions(spark, slot_checks_root, cols, schema=SLOT_CHECKS)
+
+
+def slot_checks_path(report_root: str) -> str:
+    """Where a report root keeps the check of each stored slot. The leading
+    underscore hides it from readers of the report."""
+    return f"{report_root.rstrip('/')}/_slot_checks"
+
+
+def stored_check(spark, report_root: str, threshold: float) -> Row | None:
+    """The threshold check over every stored report row. It sums the stored
+    check of each slot (one row per slot) instead of rescanning the whole
+    history; when a stored slot has no check, or one made with another
+    threshold, it counts the report rows instead."""
+    slot_checks_root = slot_checks_path(report_root)
+    if _same_slots(spark, report_root, slot_checks_root):
+        slots = scan_partitions(spark, slot_checks_root, SLOT_CHECKS, partition="report_date")
+        summary = slots.agg(
+            F.coalesce(F.sum("rows_over_limit"), F.lit(0)).cast("long").alias("rows_over_limit"),
+            F.count_if(F.col("threshold") != F.lit(threshold)).alias("other_thresholds"),
+        ).first()
+        if summary["other_thresholds"] == 0:
+            over = summary["rows_over_limit"]
+            return Row(passed=over == 0, rows_over_limit=over)
+    return spread_threshold_check(read_report(spark, report_root), threshold).first()
+
+
 def refresh_spread_report(
     snapshots: DataFrame,
     report_root: str,
@@ -74,7 +107,10 @@ def refresh_spread_report(
     landed snapshots, replacing only those slots and clearing the ones that came
     out empty, then runs the threshold check over every stored report row.
 
-    The check is advisory: an error in it is logged and never fails the refresh.
+    Each rebuilt slot's check is stored with the report (in the same slot
+    partitions, emptied ones cleared alike), so the check over all history
+    reads one row per slot rather than every report row. The check is
+    advisory: an error in it is logged and never fails the refresh.
     """
     start, end = _utc(start), _utc(end)
     check_slot_edges(start, end, minutes)
@@ -82,9 +118,13 @@ def refresh_spread_report(
     report = spread_report_slots(in_range)
     emptied = write_report_partitions(report, report_root, start, end, minutes)
     spark = snapshots.sparkSession
+    per_slot = spread_check_by_slot(read_report(spark, report_root, start, end), threshold).select(
+        *SLOT_CHECKS.fieldNames()[:-1], F.lit(threshold).alias("threshold")
+    )
+    write_report_partitions(per_slot, slot_checks_path(report_root), start, end, minutes)
     check = None
     try:
-        check = spread_threshold_check(read_report(spark, report_root), threshold).first()
+        check = stored_check(spark, report_root, threshold)
         if check is not None and not check["passed"]:
             log.warning("spread check: %d report rows above %.4g%%", check["rows_over_limit"], threshold)
     except Exception:

@@ -56,6 +56,17 @@ SPREAD_REPORT_SLOTS = T.StructType(
     + [T.StructField("report_date", T.DateType()), T.StructField("slot", T.StringType())]
 )
 
+# The threshold check of one published slot, with the threshold it used.
+SLOT_CHECKS = T.StructType(
+    [
+        T.StructField("report_date", T.DateType()),
+        T.StructField("slot", T.StringType()),
+        T.StructField("rows_over_limit", T.LongType()),
+        T.StructField("passed", T.BooleanType()),
+        T.StructField("threshold", T.DoubleType()),
+    ]
+)
+
 SPREAD_CHECK = T.StructType(
     [T.StructField("passed", T.BooleanType()), T.StructField("rows_over_limit", T.LongType())]
 )
