@@ -91,11 +91,14 @@ def refresh_warehouse(
     root: str,
     first: dt.date | str,
     last: dt.date | str,
-) -> DataFrame:
+    rebuild_dimension: bool = True,
+) -> DataFrame | None:
     """Stores the raw rows and both facts of the days ``first`` to ``last``
     (inclusive) and the user list, then rebuilds the user dimension from every
     stored fact day. Days outside the range keep their stored rows; requested
-    days that came out empty are cleared. Returns the stored dimension.
+    days that came out empty are cleared. Returns the stored dimension, or
+    ``None`` with ``rebuild_dimension=False`` (for a dimension kept up to date
+    by daily merges instead).
 
     The facts are built from the stored raw slices of the range, read back with
     partition pruning, so the text parsing of the exports runs once.
@@ -121,6 +124,8 @@ def refresh_warehouse(
         ]
     )
 
+    if not rebuild_dimension:
+        return None
     dim = dim_users(
         scan_partitions(spark, layout.user_ids, USER_IDS),
         scan_partitions(spark, layout.fct_transactions_summary, FCT_TRANSACTIONS_SUMMARY),
@@ -172,6 +177,25 @@ def upsert_dim_users(spark: SparkSession, root: str, day: dt.date | str, activit
     return scan_partitions(spark, layout.dim_users, DIM_USERS)
 
 
+def merge_stored_day(spark: SparkSession, root: str, day: dt.date | str) -> DataFrame:
+    """The daily incremental step of a warehouse whose facts are stored by
+    :func:`refresh_warehouse`: starts the dimension from the stored user list
+    if there is none yet, stores the day's activity from the stored facts of
+    that day only, and merges it."""
+    layout = WarehouseLayout(root.rstrip("/"))
+    if not table_exists(spark, layout.dim_users):
+        start_dim_users(spark, scan_partitions(spark, layout.user_ids, USER_IDS), root)
+    tx = scan_partitions(spark, layout.fct_transactions_summary, FCT_TRANSACTIONS_SUMMARY, start=day, end=day)
+    logins = scan_partitions(spark, layout.fct_logins_summary, FCT_LOGINS_SUMMARY, start=day, end=day)
+    store_daily_activity(spark, root, tx, logins, day, day)
+    return upsert_dim_users(spark, root, day)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table exists at ``path`` (a cheap listing, no data read)."""
+    return bool(scan_partitions(spark, path, DIM_USERS).inputFiles())
+
+
 def merged_days(spark: SparkSession, root: str) -> DataFrame:
     """The days merged into the stored dimension, with when they were merged."""
     return scan_partitions(spark, WarehouseLayout(root.rstrip("/")).merged_days, MERGED_DAYS)
