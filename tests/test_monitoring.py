@@ -95,3 +95,14 @@ def test_laws_between_warehouse_queries(spark, sf_dir):
     import datetime as dt
     on_day = {u for d, u in by_day if d == dt.date.fromisoformat(day)}
     assert on_day == {r.user_id for r in catalog.frequent_depositors(spark, sf_dir).collect()}
+
+
+def test_dedup_and_report_do_not_depend_on_row_order(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    table = spark.read.parquet(f"{sf_dir}/book_snapshots.parquet")
+    shuffled = table.repartition(7, F.rand(seed=3)).sortWithinPartitions(F.rand(seed=5))
+    for op in (ob.dedup_snapshots, ob.spread_report):
+        a = sorted(map(repr, op(table).collect()))
+        b = sorted(map(repr, op(shuffled).collect()))
+        assert a == b
