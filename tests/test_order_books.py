@@ -225,3 +225,21 @@ def test_stored_slot_checks_give_the_same_check_as_the_report(spark, scratch):
     # Another threshold than the stored checks used: the report rows are counted.
     assert stored_check(spark, root, 5.0).asDict() == {"passed": True, "rows_over_limit": 0}
     assert read_report(spark, root).columns == ["orderbook_timestamp", "book", "bid", "ask", "spread", "report_date", "slot"]
+
+
+def test_any_records_land_in_the_current_utc_hour(spark, scratch):
+    from spreadledger.sinks import land_ndjson_hourly
+
+    root = os.path.join(scratch, "landing")
+    before = dt.datetime.now(dt.timezone.utc)
+    land_ndjson_hourly(spark.createDataFrame([(1,), (2,), (3,)], "message bigint"), root)
+    after = dt.datetime.now(dt.timezone.utc)
+    lines, hours = [], set()
+    for folder, _, files in os.walk(root):
+        for name in files:
+            if name.endswith(".json"):
+                hours.add(os.path.relpath(folder, root))
+                lines += [json.loads(x) for x in open(os.path.join(folder, name)) if x.strip()]
+    assert sorted(x["message"] for x in lines) == [1, 2, 3]
+    allowed = {t.strftime("year=%Y/month=%m/day=%d/hour=%H") for t in (before, after)}
+    assert hours <= allowed and len(hours) == 1
