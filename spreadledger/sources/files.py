@@ -105,6 +105,24 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
     return _cast_by_name(raw, schema)
 
 
+def _arrow_uri(path: str) -> str:
+    """A Spark file path as a URI pyarrow understands ('file:/x' -> 'file:///x')."""
+    if path.startswith("file:") and not path.startswith("file://"):
+        return "file://" + path[len("file:"):]
+    return path
+
+
+def _storage_readable(path: str) -> bool:
+    """Whether tasks can open files under ``path`` directly with pyarrow."""
+    try:
+        from pyarrow import fs
+
+        fs.FileSystem.from_uri(_arrow_uri(path))
+        return True
+    except Exception:
+        return False
+
+
 def scan_zipped_csv(
     spark: SparkSession,
     path: str,
@@ -113,15 +131,22 @@ def scan_zipped_csv(
     batch_rows: int = 50_000,
 ) -> DataFrame:
     """The CSV member ``member`` of every ``.zip`` archive under ``path``, columns
-    by header name, cast to ``schema``. Archives are read in parallel, one per
-    task, and each member is streamed in batches rather than loaded whole; an
-    archive itself must fit Spark's binary-file limit (2 GiB)."""
+    by header name, cast to ``schema``.
+
+    Spark lists the archives and spreads them over tasks (large ones one per
+    task). Each task opens its archives straight from storage and streams the
+    member in batches, so neither an archive nor a member is ever held whole
+    and archive bytes never pass through Spark rows. Storage that pyarrow
+    cannot open falls back to Spark's binary-file rows (an archive must then
+    fit Spark's 2 GiB binary limit).
+    """
     names = [f.name for f in schema.fields]
     text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    from_storage = _storage_readable(path)
 
-    # Self-contained, so executors need only the standard library and pandas.
-    def member_rows(content: bytes) -> Iterator[pd.DataFrame]:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+    # Self-contained, so executors need only the standard library, pandas and pyarrow.
+    def member_rows(handle) -> Iterator[pd.DataFrame]:
+        with zipfile.ZipFile(handle) as archive:
             with archive.open(member) as raw:
                 text = io.TextIOWrapper(raw, encoding="utf-8", newline="")
                 # QUOTE_NOTNULL reads an unquoted empty field as None and "" as ''.
@@ -140,19 +165,32 @@ def scan_zipped_csv(
                 if batch:
                     yield pd.DataFrame(batch, columns=names, dtype=object)
 
-    def unzip(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def unzip_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyarrow import fs
+
+        for archives in batches:
+            for location in archives["path"]:
+                uri = "file://" + location[len("file:"):] if location.startswith("file:") and not location.startswith("file://") else location
+                filesystem, inner = fs.FileSystem.from_uri(uri)
+                with filesystem.open_input_file(inner) as handle:
+                    yield from member_rows(handle)
+
+    def unzip_bytes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for archives in batches:
             for content in archives["content"]:
-                yield from member_rows(bytes(content))
+                yield from member_rows(io.BytesIO(bytes(content)))
 
     archives = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.zip")
         .option("recursiveFileLookup", True)
         .load(path)
-        .select("content")
     )
-    return _cast_by_name(archives.mapInPandas(unzip, text_schema), schema)
+    if from_storage:
+        rows = archives.select("path").mapInPandas(unzip_paths, text_schema)
+    else:
+        rows = archives.select("content").mapInPandas(unzip_bytes, text_schema)
+    return _cast_by_name(rows, schema)
 
 
 def scan_partitions(

@@ -118,3 +118,19 @@ def test_landing_reads_prune_capture_hours(spark, scratch):
     assert sorted(r.hour for r in window.collect()) == ["06", "07"]
     plan = window._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "hour" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+
+
+def test_zipped_csv_byte_fallback_reads_the_same_rows(spark, scratch, monkeypatch):
+    import spreadledger.sources.files as files
+
+    folder = os.path.join(scratch, "zips")
+    os.makedirs(folder)
+    member = 'deposit_id,user_id,amount\n"1","u1","2.5"\n"2",,\n'
+    for i in range(2):
+        with zipfile.ZipFile(os.path.join(folder, f"d{i}.zip"), "w") as archive:
+            archive.writestr("deposits.csv", member)
+    direct = sorted(map(tuple, scan_zipped_csv(spark, folder, "deposits.csv", DEPOSITS).collect()))
+    monkeypatch.setattr(files, "_storage_readable", lambda path: False)
+    fallback = sorted(map(tuple, files.scan_zipped_csv(spark, folder, "deposits.csv", DEPOSITS).collect()))
+    assert direct == fallback
+    assert direct[0][:4] == (1, None, "u1", 2.5) and direct[-1][:4] == (2, None, None, None)
