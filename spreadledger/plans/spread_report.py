@@ -77,13 +77,13 @@ def slot_checks_path(report_root: str) -> str:
     return f"{report_root.rstrip('/')}/_slot_checks"
 
 
-def stored_check(spark, report_root: str, threshold: float) -> Row | None:
-    """The threshold check over every stored report row. It sums the stored
-    check of each slot (one row per slot) instead of rescanning the whole
-    history; when a stored slot has no check, or one made with another
-    threshold, it counts the report rows instead."""
+def stored_check(spark, report_root: str, threshold: float, use_slot_checks: bool = False) -> Row | None:
+    """The threshold check over every stored report row. With
+    ``use_slot_checks`` it sums the stored check of each slot (one row per
+    slot) instead of rescanning the whole history; when a stored slot has no
+    check, or one made with another threshold, it counts the report rows."""
     slot_checks_root = slot_checks_path(report_root)
-    if _same_slots(spark, report_root, slot_checks_root):
+    if use_slot_checks and _same_slots(spark, report_root, slot_checks_root):
         slots = scan_partitions(spark, slot_checks_root, SLOT_CHECKS, partition="report_date")
         summary = slots.agg(
             F.coalesce(F.sum("rows_over_limit"), F.lit(0)).cast("long").alias("rows_over_limit"),
@@ -102,15 +102,18 @@ def refresh_spread_report(
     end: dt.datetime | str,
     threshold: float = DEFAULT_THRESHOLD,
     minutes: int = SLOT_MINUTES,
+    keep_slot_checks: bool = False,
 ) -> SpreadRefresh:
     """Rebuilds the report slots of ``[start, end)`` (UTC, on slot edges) from the
     landed snapshots, replacing only those slots and clearing the ones that came
     out empty, then runs the threshold check over every stored report row.
 
-    Each rebuilt slot's check is stored with the report (in the same slot
-    partitions, emptied ones cleared alike), so the check over all history
-    reads one row per slot rather than every report row. The check is
-    advisory: an error in it is logged and never fails the refresh.
+    With ``keep_slot_checks`` each rebuilt slot's check is stored with the
+    report (in the same slot partitions, emptied ones cleared alike), so the
+    check over all history reads one row per slot rather than every report row;
+    worth it once the history is much longer than a refresh, and to be used for
+    every refresh of a report root or for none. The check is advisory: an
+    error in it is logged and never fails the refresh.
     """
     start, end = _utc(start), _utc(end)
     check_slot_edges(start, end, minutes)
@@ -118,13 +121,14 @@ def refresh_spread_report(
     report = spread_report_slots(in_range)
     emptied = write_report_partitions(report, report_root, start, end, minutes)
     spark = snapshots.sparkSession
-    per_slot = spread_check_by_slot(read_report(spark, report_root, start, end), threshold).select(
-        *SLOT_CHECKS.fieldNames()[:-1], F.lit(threshold).alias("threshold")
-    )
-    write_report_partitions(per_slot, slot_checks_path(report_root), start, end, minutes)
+    if keep_slot_checks:
+        per_slot = spread_check_by_slot(read_report(spark, report_root, start, end), threshold).select(
+            *SLOT_CHECKS.fieldNames()[:-1], F.lit(threshold).alias("threshold")
+        )
+        write_report_partitions(per_slot, slot_checks_path(report_root), start, end, minutes)
     check = None
     try:
-        check = stored_check(spark, report_root, threshold)
+        check = stored_check(spark, report_root, threshold, keep_slot_checks)
         if check is not None and not check["passed"]:
             log.warning("spread check: %d report rows above %.4g%%", check["rows_over_limit"], threshold)
     except Exception:

@@ -214,16 +214,17 @@ def test_stored_slot_checks_give_the_same_check_as_the_report(spark, scratch):
     root = os.path.join(scratch, "report")
     day = dt.date(2024, 6, 1)
     full = _day_of_snapshots(spark, day, wide_at={3, 40, 41})
-    first = refresh_spread_report(full, root, "2024-06-01T00:00:00", "2024-06-02T00:00:00")
+    first = refresh_spread_report(full, root, "2024-06-01T00:00:00", "2024-06-02T00:00:00", keep_slot_checks=True)
     assert first.check.asDict() == {"passed": False, "rows_over_limit": 3}
     assert spark.read.parquet(slot_checks_path(root)).count() == 144
     # Slot 06:40 loses a wide snapshot and 00:30 loses its only one: their checks are replaced.
     narrower = full.where("sequence NOT IN ('3', '40')")
-    again = refresh_spread_report(narrower, root, "2024-06-01T00:00:00", "2024-06-01T07:00:00")
+    again = refresh_spread_report(narrower, root, "2024-06-01T00:00:00", "2024-06-01T07:00:00", keep_slot_checks=True)
     assert again.check.asDict() == {"passed": False, "rows_over_limit": 1}
     assert again.check == spread_threshold_check(read_report(spark, root)).first()
+    assert stored_check(spark, root, 1.0, use_slot_checks=True) == stored_check(spark, root, 1.0)
     # Another threshold than the stored checks used: the report rows are counted.
-    assert stored_check(spark, root, 5.0).asDict() == {"passed": True, "rows_over_limit": 0}
+    assert stored_check(spark, root, 5.0, use_slot_checks=True).asDict() == {"passed": True, "rows_over_limit": 0}
     assert read_report(spark, root).columns == ["orderbook_timestamp", "book", "bid", "ask", "spread", "report_date", "slot"]
 
 
