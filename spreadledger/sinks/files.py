@@ -44,7 +44,9 @@ def land_ndjson_hourly(
     ``arrival`` (a column or column name) defaults to the current time; with
     ``keep_arrival=False`` a named arrival column is not written. Existing files
     are never touched and every write gets fresh file names. NULL fields are
-    written explicitly. Returns the records with the hour columns written.
+    written explicitly. Rows are rebalanced on the hour first, so each hour gets
+    few files while a busy hour is still split across tasks. Returns the records
+    with the hour columns written.
     """
     if arrival is None:
         arrival = F.current_timestamp()
@@ -53,7 +55,8 @@ def land_ndjson_hourly(
     if not keep_arrival and isinstance(arrival, str):
         landed = landed.drop(arrival)
     (
-        landed.write.mode("append")
+        landed.hint("rebalance", *LANDING_PARTITIONS)
+        .write.mode("append")
         .option("ignoreNullFields", False)
         .partitionBy(*LANDING_PARTITIONS)
         .json(root)
