@@ -9,12 +9,12 @@ snap AS (
            MIN(struct_pack(arrived_at := arrived_at, book := book, bid := bid, ask := ask)) AS v
     FROM priced GROUP BY orderbook_timestamp, sequence
 ), report AS (
-    SELECT orderbook_timestamp, v.book AS book, v.bid AS bid, v.ask AS ask,
+    SELECT timezone('UTC', orderbook_timestamp) AS orderbook_timestamp, v.book AS book, v.bid AS bid, v.ask AS ask,
            CASE WHEN v.ask <> 0 THEN ((v.ask - v.bid) * 100) / v.ask END AS spread
     FROM snap
 ), slots AS (
-    SELECT *, CAST(timezone('UTC', orderbook_timestamp) AS DATE) AS report_date,
-           strftime(time_bucket(INTERVAL 10 MINUTE, timezone('UTC', orderbook_timestamp)), '%H%M') AS slot
+    SELECT *, CAST(orderbook_timestamp AS DATE) AS report_date,
+           strftime(time_bucket(INTERVAL 10 MINUTE, orderbook_timestamp), '%H%M') AS slot
     FROM report
 )
 SELECT orderbook_timestamp, book, bid, ask, spread, report_date, slot FROM slots WHERE bid > ask
