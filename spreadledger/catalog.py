@@ -83,19 +83,23 @@ def most_active_user(spark: SparkSession, root: str) -> str | None:
 
 
 def unwrap_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Order-book payloads of every successful captured reply, for all books."""
     return ob.unwrap_responses(_t(spark, root, "book_responses"))
 
 
 def response_error_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Replies and unusable replies per requested book and HTTP status."""
     return ingestion.response_error_summary(_t(spark, root, "book_responses"))
 
 
 def land_order_book_responses(spark: SparkSession, root: str, books=landing.DEFAULT_BOOKS) -> DataFrame:
+    """Lands the default books' successful replies as NDJSON by capture hour and reads the landing zone back."""
     out = workspace.run_folder(spark, "landing")
     return landing.land_order_book_responses(_t(spark, root, "book_responses"), out, books)
 
 
 def stream_land_order_books(spark: SparkSession, root: str, books=landing.DEFAULT_BOOKS) -> DataFrame:
+    """The landing job as a stream with a 1-second trigger and a checkpoint; returns the landing zone read back."""
     work = workspace.run_folder(spark, "stream-landing")
     replies = stream_table(spark, root, "book_responses", BOOK_RESPONSES)
     query = streams.stream_land_order_books(replies, f"{work}/landing", f"{work}/checkpoint", books, seconds=1)
@@ -107,70 +111,87 @@ def stream_land_order_books(spark: SparkSession, root: str, books=landing.DEFAUL
 
 
 def snapshots_in_window(spark: SparkSession, root: str, start: str = WINDOW_START, end: str = WINDOW_END) -> DataFrame:
+    """Landed snapshots whose exchange time lies in a closed minute-precision window."""
     return ob.filter_time_window(_t(spark, root, "book_snapshots"), start, end, closed="both")
 
 
 def top_of_book(spark: SparkSession, root: str) -> DataFrame:
+    """Book, best bid and best ask of every landed snapshot row."""
     return ob.top_of_book(_t(spark, root, "book_snapshots"))
 
 
 def dedup_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (updated_at, sequence), keeping the first-arrived copy."""
     return ob.dedup_snapshots(_t(spark, root, "book_snapshots"))
 
 
 def dedup_snapshots_by_book(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (book, updated_at, sequence), keeping the first-arrived copy."""
     return ob.dedup_snapshots(_t(spark, root, "book_snapshots"), keys=("book", "updated_at", "sequence"), keys_first=True)
 
 
 def spread_report(spark: SparkSession, root: str) -> DataFrame:
+    """The bid-ask spread report: one row per distinct snapshot."""
     return ob.spread_report(_t(spark, root, "book_snapshots"))
 
 
 def spread_report_slots(spark: SparkSession, root: str) -> DataFrame:
+    """The spread report with each row's UTC date and 10-minute slot."""
     return ob.spread_report_slots(_t(spark, root, "book_snapshots"))
 
 
 def spread_threshold_check(spark: SparkSession, root: str, threshold: float = ob.DEFAULT_THRESHOLD) -> DataFrame:
+    """The advisory check over the whole report: rows above the threshold and whether it passes."""
     return ob.spread_threshold_check(spread_report(spark, root), threshold)
 
 
 def spread_check_by_slot(spark: SparkSession, root: str, threshold: float = ob.DEFAULT_THRESHOLD) -> DataFrame:
+    """The threshold check for each 10-minute slot."""
     return ob.spread_check_by_slot(spread_report_slots(spark, root), threshold)
 
 
 def spread_slot_stats(spark: SparkSession, root: str, threshold: float = ob.DEFAULT_THRESHOLD) -> DataFrame:
+    """Snapshot counts and spread range, mean and breaches per book and slot."""
     return ob.spread_slot_stats(spread_report_slots(spark, root), threshold)
 
 
 def wide_spreads(spark: SparkSession, root: str, threshold: float = ob.DEFAULT_THRESHOLD) -> DataFrame:
+    """Report rows above the threshold, for follow-up."""
     return ob.wide_spreads(spread_report_slots(spark, root), threshold)
 
 
 def crossed_books(spark: SparkSession, root: str) -> DataFrame:
+    """Report rows whose best bid is above the best ask."""
     return ob.crossed_books(spread_report_slots(spark, root))
 
 
 def daily_spread_summary(spark: SparkSession, root: str, threshold: float = ob.DEFAULT_THRESHOLD) -> DataFrame:
+    """Per book and day: snapshots, spread mean and maximum, breaches and crossed books."""
     return ob.daily_spread_summary(spread_report_slots(spark, root), threshold)
 
 
 def approx_spread_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th-percentile spread per book and day."""
     return ob.approx_spread_quantiles(spread_report_slots(spark, root))
 
 
 def snapshot_duplicates_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Records, distinct snapshots and repeats per landing hour."""
     return ingestion.snapshot_duplicates_by_hour(_t(spark, root, "book_snapshots"))
 
 
 def snapshot_gaps(spark: SparkSession, root: str, limit_seconds: int = 300) -> DataFrame:
+    """Stretches longer than the limit in which a book produced no snapshot."""
     return ingestion.snapshot_gaps(spread_report(spark, root), limit_seconds)
 
 
 def late_snapshots(spark: SparkSession, root: str, lateness_minutes: int = 10) -> DataFrame:
+    """Slots that received snapshots after a streaming report would have closed them."""
     return ingestion.late_snapshots(_t(spark, root, "book_snapshots"), lateness_minutes)
 
 
 def refresh_spread_report(spark: SparkSession, root: str, start: str = REFRESH_START, end: str = REFRESH_END) -> DataFrame:
+    """Rebuilds and stores the report slots of a range, runs the check, returns the stored rows."""
     out = workspace.run_folder(spark, "spread-report")
     return sr.refresh_spread_report(_t(spark, root, "book_snapshots"), out, start, end).report
 
@@ -187,12 +208,14 @@ def _stream_report_into(spark: SparkSession, root: str, work: str) -> str:
 
 
 def stream_spread_report(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes the report as a stream (bounded dedup state) and returns the published rows."""
     work = workspace.run_folder(spark, "stream-report")
     report_root = _stream_report_into(spark, root, work)
     return spark.read.schema(SPREAD_REPORT_SLOTS).parquet(report_root).select(*SPREAD_REPORT_SLOTS.fieldNames())
 
 
 def stream_spread_alerts(spark: SparkSession, root: str, threshold: float = ob.DEFAULT_THRESHOLD) -> DataFrame:
+    """Streams the report, then alerts once on each published row above the threshold."""
     work = workspace.run_folder(spark, "stream-alerts")
     report_root = _stream_report_into(spark, root, work)
     alerts = streams.stream_spread_alerts(
@@ -206,6 +229,7 @@ def stream_spread_alerts(spark: SparkSession, root: str, threshold: float = ob.D
 
 
 def stream_spread_check(spark: SparkSession, root: str, threshold: float = ob.DEFAULT_THRESHOLD) -> DataFrame:
+    """Keeps the threshold check current over a stream of report rows; returns the final check."""
     work = workspace.run_folder(spark, "stream-check")
     report_root = f"{work}/report"
     write_table(spread_report_slots(spark, root), report_root)
@@ -223,6 +247,7 @@ def stream_spread_check(spark: SparkSession, root: str, threshold: float = ob.DE
 
 
 def raw_rows_for_days(spark: SparkSession, root: str, first: str = MONTH_START, last: str = MONTH_END) -> DataFrame:
+    """Stores the deposit rows of a day range as daily slices and reads them back."""
     deposits = _t(spark, root, "deposits")
     out = workspace.run_folder(spark, "raw-deposits")
     write_daily_partitions(wh.with_day(deposits), out, first, last)
@@ -232,14 +257,17 @@ def raw_rows_for_days(spark: SparkSession, root: str, first: str = MONTH_START,
 
 
 def rejected_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction rows that cannot be placed on any day, for quarantine."""
     return wh.rejected_transactions(_t(spark, root, "deposits"), _t(spark, root, "withdrawals"))
 
 
 def union_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct daily transaction rows of placed deposits and withdrawals."""
     return wh.union_transactions(_t(spark, root, "deposits"), _t(spark, root, "withdrawals"))
 
 
 def union_transactions_all(spark: SparkSession, root: str) -> DataFrame:
+    """Daily transaction rows of placed deposits and withdrawals, repeats kept."""
     return wh.union_transactions(_t(spark, root, "deposits"), _t(spark, root, "withdrawals"), distinct=False)
 
 
@@ -252,19 +280,23 @@ def _stored_fact(spark: SparkSession, fact: DataFrame, schema, name: str, source
 
 
 def fct_transactions_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Builds the daily transactions fact, stores it by date and reads it back."""
     sources = [_t(spark, root, "deposits"), _t(spark, root, "withdrawals")]
     return _stored_fact(spark, _tx_fact(spark, root), FCT_TRANSACTIONS_SUMMARY, "fct-transactions", sources)
 
 
 def fct_transactions_summary_all(spark: SparkSession, root: str) -> DataFrame:
+    """The daily transactions fact counted over every placed row."""
     return _tx_fact(spark, root, distinct=False)
 
 
 def fct_logins_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Builds the daily logins fact, stores it by date and reads it back."""
     return _stored_fact(spark, _login_fact(spark, root), FCT_LOGINS_SUMMARY, "fct-logins", [_t(spark, root, "app_events")])
 
 
 def stored_fact_days(spark: SparkSession, root: str, first: str = MONTH_START, last: str = MONTH_END) -> DataFrame:
+    """Reads a day range of the transactions fact stored by date."""
     out = workspace.run_folder(spark, "stored-fact")
     days = _placed_range([_t(spark, root, "deposits"), _t(spark, root, "withdrawals")])
     if days is not None:
@@ -274,28 +306,34 @@ def stored_fact_days(spark: SparkSession, root: str, first: str = MONTH_START, l
 
 
 def latest_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Per user, the last completed deposit and withdrawal days."""
     return wh.latest_transactions_from_exports(_t(spark, root, "deposits"), _t(spark, root, "withdrawals"))
 
 
 def latest_logins(spark: SparkSession, root: str) -> DataFrame:
+    """Per user, the last day with any app event."""
     return wh.latest_logins_from_exports(_t(spark, root, "app_events"))
 
 
 def latest_true_logins(spark: SparkSession, root: str) -> DataFrame:
+    """Per user, the last day with a real login event."""
     return wh.latest_logins_from_exports(_t(spark, root, "app_events"), logins_only=True)
 
 
 def dim_users(spark: SparkSession, root: str) -> DataFrame:
+    """Builds the user dimension, replaces the stored table whole and reads it back."""
     out = workspace.run_folder(spark, "dim-users")
     write_table(_dim(spark, root), out)
     return spark.read.parquet(out)
 
 
 def dim_users_true_logins(spark: SparkSession, root: str) -> DataFrame:
+    """The user dimension with real-login days only."""
     return _dim(spark, root, logins_only=True)
 
 
 def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Stores raw slices and both facts for every placed day and rebuilds the stored dimension."""
     exports = {name: _t(spark, root, name) for name in ("deposits", "withdrawals", "app_events", "user_ids")}
     days = _placed_range([exports["deposits"], exports["withdrawals"], exports["app_events"]])
     out = workspace.run_folder(spark, "warehouse")
@@ -305,6 +343,7 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_dim_users(spark: SparkSession, root: str) -> DataFrame:
+    """Maintains the stored dimension by merging every placed day, one merge per day."""
     out = workspace.run_folder(spark, "dim-upsert")
     exports = {name: _t(spark, root, name) for name in ("deposits", "withdrawals", "app_events")}
     days = _placed_range(list(exports.values()))
@@ -321,30 +360,37 @@ def upsert_dim_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def active_users(spark: SparkSession, root: str, day: str = DAY) -> DataFrame:
+    """Distinct users with a transaction of any status on a day."""
     return q.active_users(_tx_fact(spark, root), day)
 
 
 def users_without_deposit(spark: SparkSession, root: str) -> DataFrame:
+    """Listed users who never made a completed deposit."""
     return q.users_without_deposit(_dim(spark, root))
 
 
 def users_without_login(spark: SparkSession, root: str) -> DataFrame:
+    """Listed users with no recorded app event."""
     return q.users_without_login(_dim(spark, root))
 
 
 def running_deposits(spark: SparkSession, root: str) -> DataFrame:
+    """Each fact row with the user's running count of completed deposits."""
     return q.running_deposits(_tx_fact(spark, root))
 
 
 def frequent_depositors(spark: SparkSession, root: str, day: str = DAY) -> DataFrame:
+    """Users active on a day with more than five completed deposits up to it."""
     return q.frequent_depositors(_tx_fact(spark, root), day)
 
 
 def frequent_depositors_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """For every day, the active users with more than five completed deposits up to it."""
     return q.frequent_depositors_by_day(_tx_fact(spark, root))
 
 
 def last_login(spark: SparkSession, root: str, user_id: str | None = None) -> DataFrame:
+    """The stored latest login day of one user (by default the most active one)."""
     user_id = most_active_user(spark, root) if user_id is None else user_id
     return q.last_login(_dim(spark, root), user_id)
 
@@ -352,67 +398,83 @@ def last_login(spark: SparkSession, root: str, user_id: str | None = None) -> Da
 def logins_between(
     spark: SparkSession, root: str, user_id: str | None = None, first: str = MONTH_START, last: str = MONTH_END
 ) -> DataFrame:
+    """One user's login events between two days (by default the most active user)."""
     user_id = most_active_user(spark, root) if user_id is None else user_id
     return q.logins_between(_login_fact(spark, root), user_id, first, last)
 
 
 def currencies_deposited(spark: SparkSession, root: str, day: str = DAY) -> DataFrame:
+    """Currencies with a completed deposit on a day."""
     return q.currencies_deposited(_tx_fact(spark, root), day)
 
 
 def currencies_withdrawn(spark: SparkSession, root: str, day: str = DAY) -> DataFrame:
+    """Currencies with a completed withdrawal on a day."""
     return q.currencies_withdrawn(_tx_fact(spark, root), day)
 
 
 def total_deposited(spark: SparkSession, root: str, day: str = DAY, currency: str = CURRENCY) -> DataFrame:
+    """Completed deposits in one currency on a day."""
     return q.total_deposited(_tx_fact(spark, root), day, currency)
 
 
 def active_users_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct users with any transaction, per day."""
     return q.active_users_by_day(_tx_fact(spark, root))
 
 
 def approx_active_users_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate daily active users, exact for small days."""
     return q.approx_active_users_by_day(_tx_fact(spark, root))
 
 
 def deposit_totals_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Completed deposit amount, count and depositors per day and currency."""
     return q.deposit_totals_by_day(_tx_fact(spark, root))
 
 
 def withdrawal_totals_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Completed withdrawal amount, count and withdrawers per day and currency."""
     return q.withdrawal_totals_by_day(_tx_fact(spark, root))
 
 
 def net_flow_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Completed deposits, withdrawals and their net per day and currency."""
     return q.net_flow_by_day(_tx_fact(spark, root))
 
 
 def currency_counts_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct currencies deposited and withdrawn per day."""
     return q.currency_counts_by_day(_tx_fact(spark, root))
 
 
 def login_totals_by_user(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: login events, login days, event days and first and last day."""
     return q.login_totals_by_user(_login_fact(spark, root))
 
 
 def login_users_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per day: users with events, users who logged in and login events."""
     return q.login_users_by_day(_login_fact(spark, root))
 
 
 def user_currency_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Lifetime completed totals per user and currency."""
     return q.user_currency_totals(_tx_fact(spark, root))
 
 
 def unlisted_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users acting in the exports but missing from the user list."""
     t = {n: _t(spark, root, n) for n in ("deposits", "withdrawals", "app_events", "user_ids")}
     return q.unlisted_users(t["deposits"], t["withdrawals"], t["app_events"], t["user_ids"])
 
 
 def new_users_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Users acting for the first time, per day."""
     t = {n: _t(spark, root, n) for n in ("deposits", "withdrawals", "app_events")}
     return q.new_users_by_day(t["deposits"], t["withdrawals"], t["app_events"])
 
 
 def duplicate_user_ids(spark: SparkSession, root: str) -> DataFrame:
+    """User ids listed more than once."""
     return q.duplicate_user_ids(_t(spark, root, "user_ids"))
