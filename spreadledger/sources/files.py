@@ -92,6 +92,10 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: b
     empty field is NULL, a quoted empty field is '', and text such as 'NA' stays
     text. Every file's header is checked against the first one, so files with
     another column order fail instead of being read out of place.
+
+    Quoted line breaks need ``multi_line=True``, under which Spark reads each
+    file in one task: large exports should arrive as many files. Exports known
+    to hold no line breaks can pass ``multi_line=False`` so big files split.
     """
     raw = (
         spark.read.option("header", True)
