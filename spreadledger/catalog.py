@@ -428,6 +428,11 @@ def approx_active_users_by_day(spark: SparkSession, root: str) -> DataFrame:
     return q.approx_active_users_by_day(_tx_fact(spark, root))
 
 
+def approx_active_users_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate unique active users per Monday-started week, from mergeable daily sketches."""
+    return q.approx_active_users_by_week(_tx_fact(spark, root))
+
+
 def deposit_totals_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Completed deposit amount, count and depositors per day and currency."""
     return q.deposit_totals_by_day(_tx_fact(spark, root))

@@ -131,6 +131,26 @@ def approx_active_users_by_day(tx_fact: DataFrame, rsd: float = 0.01, exact_belo
     )
 
 
+def daily_user_sketches(tx_fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """One mergeable HyperLogLog sketch of the active users per day (about 16
+    KiB each at ``lg_config_k=14``), built with map-side partial aggregation.
+    Sketches of any set of days union into that set's unique users."""
+    return tx_fact.groupBy("date").agg(F.hll_sketch_agg("user_id", lg_config_k).alias("users_sketch"))
+
+
+def approx_active_users_by_week(tx_fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate unique active users per week (weeks start on Monday), from
+    the union of the daily sketches: the week's user rows are never regrouped,
+    so the cost is one sketch per day whatever the volume. Relative error is
+    about ``1.04 / sqrt(2 ** lg_config_k)`` (0.8% by default)."""
+    daily = daily_user_sketches(tx_fact, lg_config_k)
+    week = F.date_trunc("week", F.col("date")).cast("date")
+    return daily.groupBy(week.alias("week_start")).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).alias("active_users"),
+        F.count(F.lit(1)).alias("active_days"),
+    )
+
+
 def deposit_totals_by_day(tx_fact: DataFrame) -> DataFrame:
     """Per day and currency with a completed deposit: amount, count and depositors.
     The fact holds one row per (date, user, currency), so depositors need no

@@ -106,3 +106,20 @@ def test_dedup_and_report_do_not_depend_on_row_order(spark, sf_dir):
         a = sorted(map(repr, op(table).collect()))
         b = sorted(map(repr, op(shuffled).collect()))
         assert a == b
+
+
+def test_weekly_sketch_uniques_match_exact_weekly_counts(spark, sf_dir):
+    import datetime as dt
+
+    fact = catalog.fct_transactions_summary_all(spark, sf_dir).collect()
+    weeks = defaultdict(set)
+    days = defaultdict(set)
+    for r in fact:
+        monday = r.date - dt.timedelta(days=r.date.weekday())
+        weeks[monday].add(r.user_id)
+        days[monday].add(r.date)
+    got = {r.week_start: r for r in catalog.approx_active_users_by_week(spark, sf_dir).collect()}
+    assert set(got) == set(weeks)
+    for monday, users in weeks.items():
+        assert got[monday].active_days == len(days[monday])
+        assert abs(got[monday].active_users - len(users)) <= max(1, 0.05 * len(users))

@@ -16,7 +16,7 @@ PURE = [
     "snapshot_gaps", "late_snapshots", "union_transactions", "fct_transactions_summary_all", "dim_users_true_logins",
     "running_deposits", "frequent_depositors", "frequent_depositors_by_day", "active_users_by_day",
     "approx_active_users_by_day", "currency_counts_by_day", "unlisted_users", "last_login", "daily_spread_summary",
-    "new_users_by_day",
+    "new_users_by_day", "approx_active_users_by_week",
 ]
 
 
