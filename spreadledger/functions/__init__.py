@@ -1,5 +1,7 @@
-"""Column expressions shared by the operators; all are Spark built-ins, so they
-stay inside whole-stage code generation."""
+"""Column expressions shared by the operators. All are Spark built-ins evaluated
+in the JVM, with no Python; the higher-order array functions used for prices
+are interpreted there rather than compiled, and everything else joins
+whole-stage code generation."""
 
 from spreadledger.functions.prices import best_ask, best_bid, first_bid_book, level_prices, spread_pct
 from spreadledger.functions.replies import parse_reply, reply_payload
