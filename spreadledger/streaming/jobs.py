@@ -31,6 +31,21 @@ from spreadledger.schemas import LANDING_PARTITIONS, REPORT_PARTITIONS, SPREAD_R
 LATENESS = "10 minutes 1 millisecond"
 
 
+def _start(spark, state_partitions: int | None, start):
+    """Starts a query; ``state_partitions`` sets how many partitions its state
+    gets. Spark copies the session configuration when a query starts and keeps
+    the count in the checkpoint, so the session itself is left as it was."""
+    if state_partitions is None:
+        return start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def _trigger(writer, seconds: float | None, available_now: bool):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -89,6 +104,7 @@ def stream_spread_report(
     lateness: str = LATENESS,
     seconds: float | None = None,
     available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Publishes deduplicated spreads into ``report_date``/``slot`` directories as
     snapshots land. Use a root of its own: the stream's commit log would hide
@@ -106,7 +122,8 @@ def stream_spread_report(
         .partitionBy(*REPORT_PARTITIONS)
         .outputMode("append")
     )
-    return _trigger(writer, seconds, available_now).start(report_root)
+    trigger = _trigger(writer, seconds, available_now)
+    return _start(snapshots.sparkSession, state_partitions, lambda: trigger.start(report_root))
 
 
 def read_report_stream(spark, report_root: str) -> DataFrame:
@@ -121,6 +138,7 @@ def stream_spread_check(
     threshold: float = DEFAULT_THRESHOLD,
     seconds: float | None = None,
     available_now: bool = False,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keeps the threshold check over every report row seen so far current in
     ``check_root`` (one row, replaced after each trigger). It reads the
@@ -136,7 +154,8 @@ def stream_spread_check(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(publish)
     )
-    return _trigger(writer, seconds, available_now).start()
+    trigger = _trigger(writer, seconds, available_now)
+    return _start(report_rows.sparkSession, state_partitions, trigger.start)
 
 
 def stream_spread_alerts(

@@ -119,3 +119,16 @@ def land_schema():
     from spreadledger.schemas import LANDED_RECORDS
 
     return LANDED_RECORDS
+
+
+def test_state_partitions_apply_to_the_stream_only(spark, scratch):
+    source, out, ckpt = (os.path.join(scratch, p) for p in ("in", "report", "ckpt"))
+    _write_part(source, 0, [_snap(0, "1", 0.1), _snap(5, "2", 5.1)], BOOK_SNAPSHOTS)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    stream = spark.readStream.schema(BOOK_SNAPSHOTS).parquet(source)
+    _run(jobs.stream_spread_report(stream, out, ckpt, available_now=True, state_partitions=3))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    with open(os.path.join(ckpt, "offsets", "0")) as fh:
+        metadata = json.loads(fh.read().split("\n")[1])
+    assert metadata["conf"]["spark.sql.shuffle.partitions"] == "3"
+    assert spark.read.schema(SPREAD_REPORT_SLOTS).parquet(out).count() == 2
