@@ -19,9 +19,12 @@ def _col(c: Column | str) -> Column:
 
 
 def level_prices(levels: Column | str) -> Column:
-    """The plain-numeral prices of an array of levels, as doubles."""
-    usable = F.filter(_col(levels), lambda level: level["price"].rlike(PLAIN_DECIMAL))
-    return F.transform(usable, lambda level: level["price"].cast("double"))
+    """The plain-numeral prices of an array of levels, as doubles. The price
+    field is taken from the array first, so the scan reads only the prices of
+    the levels (nested schema pruning), never their amounts."""
+    prices = _col(levels)["price"]
+    usable = F.filter(prices, lambda price: price.rlike(PLAIN_DECIMAL))
+    return F.transform(usable, lambda price: price.cast("double"))
 
 
 def best_bid(bids: Column | str = "bids") -> Column:

@@ -145,11 +145,11 @@ def distinct_priced_snapshots(snapshots: DataFrame) -> DataFrame:
     return (
         _priced_snapshots(snapshots)
         .groupBy("orderbook_timestamp", "sequence")
-        .agg(first.alias("_first"))
+        .agg(first.alias("_first"), F.min("arrived_at").alias("first_arrival"))
         .select(
             "orderbook_timestamp",
             "sequence",
-            F.col("_first.arrived_at").alias("first_arrival"),
+            "first_arrival",
             F.col("_first.book").alias("book"),
             F.col("_first.bid").alias("bid"),
             F.col("_first.ask").alias("ask"),

@@ -51,3 +51,12 @@ def test_day_range_reads_prune_partitions(spark, sf_dir, scratch):
     assert "PartitionFilters: [isnotnull(date" in plan and "2023-06-02" in plan
     assert frame.columns == FCT_TRANSACTIONS_SUMMARY.fieldNames()
     assert {r.date.isoformat() for r in frame.collect()} == {"2023-06-02"}
+
+
+def test_scans_read_only_the_level_fields_they_use(spark, sf_dir):
+    report = _plan(catalog.spread_report(spark, sf_dir))
+    schema = report.split("ReadSchema: ", 1)[1].split("\n", 1)[0]
+    assert "amount" not in schema and "price" in schema
+    late = _plan(catalog.late_snapshots(spark, sf_dir))
+    late_schema = late.split("ReadSchema: ", 1)[1].split("\n", 1)[0]
+    assert "asks" not in late_schema and "bids" not in late_schema
