@@ -182,7 +182,7 @@ def snapshot_duplicates_by_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_gaps(spark: SparkSession, root: str, limit_seconds: int = 300) -> DataFrame:
     """Stretches longer than the limit in which a book produced no snapshot."""
-    return ingestion.snapshot_gaps(spread_report(spark, root), limit_seconds)
+    return ingestion.snapshot_gaps(ob.snapshot_books(_t(spark, root, "book_snapshots")), limit_seconds)
 
 
 def late_snapshots(spark: SparkSession, root: str, lateness_minutes: int = 10) -> DataFrame:

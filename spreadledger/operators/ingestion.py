@@ -35,6 +35,10 @@ def snapshot_duplicates_by_hour(snapshots: DataFrame) -> DataFrame:
 def snapshot_gaps(report: DataFrame, limit_seconds: int = 300, bucket_seconds: int = 3600) -> DataFrame:
     """Stretches longer than ``limit_seconds`` in which a book produced no snapshot.
 
+    ``report`` needs only ``book`` and ``orderbook_timestamp``: the spread
+    report, or :func:`~spreadledger.operators.order_books.snapshot_books`, which
+    gives the same pairs without reading prices.
+
     Consecutive snapshot instants are compared inside ``(book, hour)`` buckets,
     and the last instant of each non-empty bucket with the first of the book's
     next one. No window ever holds a whole book's history: a bucket is bounded

@@ -157,6 +157,23 @@ def distinct_priced_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def snapshot_books(snapshots: DataFrame) -> DataFrame:
+    """``orderbook_timestamp`` and ``book`` of every distinct snapshot, the book
+    being that of its first-arrived copy exactly as in the report (copies that
+    arrived together are ordered by book first there too). Reads no prices."""
+    rows = snapshots.select(
+        iso_instant("updated_at").alias("orderbook_timestamp"),
+        "sequence",
+        _arrival(snapshots).alias("arrived_at"),
+        first_bid_book("bids").alias("book"),
+    )
+    return (
+        rows.groupBy("orderbook_timestamp", "sequence")
+        .agg(F.min(F.struct("arrived_at", "book")).alias("_first"))
+        .select("orderbook_timestamp", F.col("_first.book").alias("book"))
+    )
+
+
 def spread_report(snapshots: DataFrame) -> DataFrame:
     """The bid-ask spread report: one row per distinct snapshot with its instant,
     book, best bid, best ask and spread as a percentage of the ask."""

@@ -60,3 +60,8 @@ def test_scans_read_only_the_level_fields_they_use(spark, sf_dir):
     late = _plan(catalog.late_snapshots(spark, sf_dir))
     late_schema = late.split("ReadSchema: ", 1)[1].split("\n", 1)[0]
     assert "asks" not in late_schema and "bids" not in late_schema
+
+
+def test_gap_scan_reads_no_prices(spark, sf_dir):
+    schema = _plan(catalog.snapshot_gaps(spark, sf_dir)).split("ReadSchema: ", 1)[1].split("\n", 1)[0]
+    assert "price" not in schema and "asks" not in schema
