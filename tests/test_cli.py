@@ -36,3 +36,13 @@ def test_land_replies_command(spark, sf_dir, scratch):
     summary = main(["land-replies", "--replies", f"{sf_dir}/book_responses.parquet", "--landing", os.path.join(scratch, "l")], spark)
     replies = spark.read.parquet(f"{sf_dir}/book_responses.parquet")
     assert summary["landed_total"] == unwrap_responses(replies, ["btc_mxn", "usd_mxn"]).count()
+
+
+def test_land_replies_for_chosen_books(spark, sf_dir, scratch):
+    summary = main(
+        ["land-replies", "--replies", f"{sf_dir}/book_responses.parquet", "--landing", os.path.join(scratch, "l"),
+         "--book", "eth_mxn", "--book", "xrp_mxn"],
+        spark,
+    )
+    replies = spark.read.parquet(f"{sf_dir}/book_responses.parquet")
+    assert summary["landed_total"] == unwrap_responses(replies, ["eth_mxn", "xrp_mxn"]).count()
