@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,50 +26,47 @@ END_OF_TEXT = 1
 #: So many pieces are placed singly after the plan for the length histogram.
 FEW = 20_000
 
-# The tokenizer splits lower-cased text into these words and encodes each alone.
-_WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
-# Printable Latin-1 text without special tokens: lower-casing it needs no other normalisation.
-_PLAIN = regex.compile(r"(?:(?!<\|)[\x21-\x7e\xa1-\xff])+")
-_CACHED = 400_000
+# The tokenizer encodes runs of letters, single digits and runs of other characters, each alone.
+# Blanks around the last two part all three; an English ending then rejoins an apostrophe that
+# stood alone right before it.
+_PARTED = ((r"(\pN|[^\s\pL\pN]+)", r" \1 "), (r" ' (s|t|re|ve|m|ll|d)", r" '\1 "))
 
+# Texts with any other character, or with the mark of special tokens, are left to the tokenizer as they are:
+# only in these does normalisation do no more than lower-case each character.
+_UNUSUAL = r"[^\n\x20-\x7e\x{a1}-\x{12f}\x{131}-\x{17f}\x{2010}-\x{2027}\x{20ac}]|<\|"
+
+# Byte-level vocabularies write a byte that is no printable Latin-1 character as one of the characters from 256 on.
+_UNPRINTABLE = [byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte <= 172 or byte >= 174)]
+_BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(_UNPRINTABLE)}
+_CACHED = 1_000_000
 
-class _Encoder:
-    """Token ids of whole texts, encoding each distinct run between blanks once.
 
-    Neither normalisation nor splitting looks across a blank, so the ids of a
-    text are those of its runs one after another."""
+class _Encoder:
+    """Token ids of whole texts, encoding each distinct word once."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.full, self.plain = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        self.plain.normalizer = normalizers.Sequence([])
-        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.runs: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
-
-    def _learn(self, tokenizer, texts: list[str], into: dict[str, bytes]) -> None:
-        for text, encoding in zip(texts, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            into[text] = np.array(encoding.ids, np.uint32).tobytes()
-
-    def _ids(self, runs: list[str]) -> list[bytes]:
-        if len(self.runs) > _CACHED or len(self.words) > _CACHED:
-            self.runs.clear()
-            self.words.clear()
-        new = [run for run in runs if run not in self.runs]
-        split = {run: _WORD.findall(run.lower()) for run in new if _PLAIN.fullmatch(run)}
-        self._learn(self.full, [run for run in new if run not in split], self.runs)
-        self._learn(self.plain, list({word for words in split.values() for word in words if word not in self.words}), self.words)
-        for run, words in split.items():
-            self.runs[run] = b"".join([self.words[word] for word in words])
-        return [self.runs[run] for run in runs]
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, each text's followed by ``END_OF_TEXT``, and the
-        number of ids of each."""
-        runs = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
-        coded = runs.flatten().dictionary_encode()
+        self.tokenizer = Tokenizer.from_file(path)
+        self.words: dict[str, bytes] = {"": b""}
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        if len(self.words) > _CACHED:
+            self.words = {"": b""}
+        known, tokenize = self.words, self.tokenizer.model.tokenize
+        for word in words:
+            if word not in known:
+                spelled = word.lower().encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+                known[word] = array("I", [token.id for token in tokenize(spelled)]).tobytes()
+        return [known[word] for word in words]
+
+    def _encode_usual(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = pc.ascii_lower(pc.replace_substring(texts, "\n", " "))
+        for pattern, parted in _PARTED:
+            texts = pc.replace_substring_regex(texts, pattern, parted)
+        words = pc.split_pattern(texts, " ")
+        coded = words.flatten().dictionary_encode()
         known = self._ids(coded.dictionary.to_pylist())
         sizes = np.array([len(ids) // 4 for ids in known], np.int64)
         begins = np.cumsum(sizes) - sizes
@@ -78,9 +75,25 @@ class _Encoder:
         ends = np.concatenate([[0], np.cumsum(lengths)])
         source = np.repeat(begins[codes] - ends[:-1], lengths) + np.arange(ends[-1])
         tokens = np.frombuffer(b"".join(known), np.uint32)[source]
-        text_ends = ends[np.cumsum(pc.list_value_length(runs).to_numpy())]
+        text_ends = ends[np.cumsum(pc.list_value_length(words).to_numpy())]
         return np.insert(tokens, text_ends, END_OF_TEXT), np.diff(np.concatenate([[0], text_ends])) + 1
 
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each text's followed by ``END_OF_TEXT``, and the
+        number of ids of each."""
+        unusual = pc.match_substring_regex(texts, _UNUSUAL).to_numpy(zero_copy_only=False)
+        if not unusual.any():
+            return self._encode_usual(texts)
+        parts: list = [None] * len(texts)
+        if not unusual.all():
+            tokens, lengths = self._encode_usual(texts.filter(pa.array(~unusual)))
+            for i, ids in zip(np.flatnonzero(~unusual).tolist(), np.split(tokens, np.cumsum(lengths)[:-1])):
+                parts[i] = ids
+        rows = np.flatnonzero(unusual).tolist()
+        for i, encoding in zip(rows, self.tokenizer.encode_batch_fast([texts[i].as_py() for i in rows], add_special_tokens=False)):
+            parts[i] = np.array([*encoding.ids, END_OF_TEXT], np.uint32)
+        return np.concatenate(parts), np.array([len(part) for part in parts], np.int64)
+
 
 def tokenized_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """The token ids of every whole text, cut only where a document is longer
