@@ -140,28 +140,31 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
 
 
 def _linked_in_block(block: pa.Table, similarity: float) -> pa.Table:
-    """Links that connect all similar documents of one block: every pair is
+    """Links between classes that hold similar documents of one block: every pair is
     measured by a product of shingle matrices, and a spanning forest is kept."""
-    ids = block.column("id").to_numpy()
+    ids, own = np.unique(block.column("class_id").to_numpy(), return_inverse=True)
     texts = text_column(block.column("text").combine_chunks())
     keys, counts = bags(*word_hashes(texts))
     again = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     keys = np.repeat(keys, counts)
     text = (keys >> np.uint64(KEY_BITS)).astype(np.int64)
     features = mixed((keys & np.uint64((1 << KEY_BITS) - 1)) + (again.astype(np.uint64) << np.uint64(KEY_BITS)))
-    weight = np.bincount(text, minlength=len(ids)).astype(np.float32)
+    weight = np.bincount(text, minlength=len(own)).astype(np.float32)
     order = np.argsort(features)
     features, text = features[order], text[order]
     number = np.cumsum(np.concatenate([[0], features[1:] != features[:-1]])) if len(features) else np.zeros(0, np.int64)
     common = np.bincount(number)[number] > 1 if len(number) else np.zeros(0, bool)
     number, text = np.unique(number[common], return_inverse=True)[1], text[common]
-    shared = np.zeros((len(ids), len(ids)), np.float32)
+    shared = np.zeros((len(own), len(own)), np.float32)
     for low in range(0, int(number.max(initial=-1)) + 1, 4096):
         a, b = np.searchsorted(number, [low, low + 4096])
-        present = np.zeros((len(ids), 4096), np.float32)
+        present = np.zeros((len(own), 4096), np.float32)
         present[text[a:b], number[a:b] - low] = 1
         shared += present @ present.T
     near = shared >= similarity * np.maximum(weight[:, None] + weight[None, :] - shared, 1)
+    order = np.argsort(own)
+    first = np.searchsorted(own[order], np.arange(len(ids)))
+    near = np.logical_or.reduceat(np.logical_or.reduceat(near[order][:, order], first, axis=0), first, axis=1)
     waiting, links = np.ones(len(ids), bool), []
     for root in range(len(ids)):
         stack = [root] if waiting[root] else []
@@ -194,14 +197,14 @@ def _rest_linked(buckets: DataFrame, classes: DataFrame, texts: DataFrame, simil
     pairs = x.join(y, together & (agreeing >= LEAST_EQUAL_BITS)).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
     singly = _verified(pairs, texts, similarity)
 
-    filled = large.select("bucket", "id").join(texts.withColumnRenamed("doc_id", "id"), "id")
+    filled = large.select("bucket", "id", "class_id").join(texts.withColumnRenamed("doc_id", "id"), "id")
     parts = filled.groupBy("bucket").agg(F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum(F.octet_length("text")) / BLOCK_BYTES)).alias("parts"))
     own, other = F.pmod(F.xxhash64("id"), F.col("parts")), F.col("other")
     blocks = (
         filled.join(parts, "bucket")
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
         .where((F.col("parts") == 1) | (own != other))
-        .select("bucket", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), "id", "text")
+        .select("bucket", F.least(own, other).alias("low"), F.greatest(own, other).alias("high"), "class_id", "text")
     )
     in_blocks = blocks.groupBy("bucket", "low", "high").applyInArrow(lambda table: _linked_in_block(table, similarity), "a long, b long")
     return singly.union(in_blocks)
