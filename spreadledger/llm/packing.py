@@ -24,7 +24,7 @@ CAPACITY = 4096
 END_OF_TEXT = 1
 
 #: So many pieces are placed singly after the plan for the length histogram.
-FEW = 20_000
+FEW = 50_000
 
 # The tokenizer encodes runs of letters, single digits and runs of other characters, each alone.
 # Blanks around the last two part all three; an English ending then rejoins an apostrophe that
