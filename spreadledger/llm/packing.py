@@ -23,9 +23,6 @@ CAPACITY = 4096
 #: Texts' own tokens are followed by this id.
 END_OF_TEXT = 1
 
-#: So many pieces are placed singly after the plan for the length histogram.
-FEW = 50_000
-
 # The tokenizer encodes runs of letters, single digits and runs of other characters, each alone.
 # Blanks around the last two part all three; an English ending then rejoins an apostrophe that
 # stood alone right before it.
@@ -170,52 +167,58 @@ def _fractional(lengths: np.ndarray, counts: np.ndarray, capacity: int, steps: i
     return [(pattern, share * scale) for pattern, share in used]
 
 
-def _best_fit(pieces: dict[int, int], capacity: int) -> list[list[int]]:
-    """Sequences of the given lengths: longest first, each into the fullest
-    sequence that still has room."""
-    rooms: dict[int, list[list[int]]] = defaultdict(list)
-    free = 0  # bit r is set when a sequence with room r exists
+def _best_fit(pieces: dict[int, int], capacity: int) -> dict[tuple[tuple[int, int], ...], int]:
+    """Patterns and their numbers for pieces placed longest first, each into the
+    fullest sequence that still has room.
+
+    Equal sequences are kept as one entry and filled together, so the cost depends
+    on how many lengths there are and not on how many pieces."""
+    rooms: dict[int, Counter] = defaultdict(Counter)
+    free = 1 << capacity  # bit r is set when there are sequences with room r; empty ones never run out
     for length in sorted(pieces, reverse=True):
-        for _ in range(pieces[length]):
-            room, sequence = capacity, []
-            if fitting := free >> length:
-                room = length + (fitting & -fitting).bit_length() - 1
-                sequence = rooms[room].pop()
-                free ^= (not rooms[room]) << room
-            sequence.append(length)
-            rooms[room - length].append(sequence)
-            free |= 1 << (room - length)
-    return [sequence for sequences in rooms.values() for sequence in sequences]
-
-
-def packing_plan(histogram: dict[int, int], capacity: int = CAPACITY, few: int = FEW) -> list[tuple[list[tuple[int, int]], int]]:
+        left = pieces[length]
+        while left:
+            fitting = free >> length
+            room = length + (fitting & -fitting).bit_length() - 1
+            each = min(room // length, left)
+            if room == capacity:
+                pattern, ready = (), left // each
+            else:
+                pattern, ready = rooms[room].popitem()
+            used = min(ready, left // each)
+            if ready > used:
+                if room < capacity:
+                    rooms[room][pattern] = ready - used
+            elif room < capacity and not rooms[room]:
+                free ^= 1 << room
+            rooms[room - each * length][(*pattern, (length, each))] += used
+            free |= 1 << (room - each * length)
+            left -= used * each
+    return {pattern: n for group in rooms.values() for pattern, n in group.items()}
+
+
+def packing_plan(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tuple[list[tuple[int, int]], int]]:
     """Patterns for all pieces of a length histogram: lists of (length, how many)
     and the number of sequences that use each.
 
-    The configuration program is solved for the histogram, its patterns are used
-    as often as whole pieces allow, and the same is done for what is left while
-    that is more than ``few`` pieces. Those are placed by best fit, longest first.
-    The cost depends on the capacity, not on the number of documents.
+    The configuration program is solved for the histogram and its patterns are used
+    as often as whole pieces allow. What rounding leaves is placed by best fit. The
+    cost depends on the capacity, not on the number of documents.
     """
     left = {length: n for length, n in histogram.items() if n}
-    plan: dict[tuple[tuple[int, int], ...], int] = defaultdict(int)
+    plan: Counter = Counter()
     if capacity in left:
         plan[((capacity, 1),)] = left.pop(capacity)
-    while sum(left.values()) > few:
+    if left:
         lengths = np.array(sorted(left), np.int64)
-        before = sum(left.values())
         for pattern, share in _fractional(lengths, np.array([left[x] for x in lengths.tolist()], float), capacity):
             named = {int(lengths[i]): n for i, n in pattern.items()}
-            times = min(int(np.ceil(share)), min(left.get(x, 0) // n for x, n in named.items()))
+            times = min(int(np.ceil(share)), min(left[x] // n for x, n in named.items()))
             if times:
                 plan[tuple(sorted(named.items()))] += times
                 for x, n in named.items():
                     left[x] -= n * times
-        left = {length: n for length, n in left.items() if n}
-        if sum(left.values()) == before:
-            break  # no pattern fits whole pieces any more, so fewer are left than lengths and room allow
-    for sequence in _best_fit(left, capacity):
-        plan[tuple(sorted(Counter(sequence).items()))] += 1
+    plan.update(_best_fit({length: n for length, n in left.items() if n}, capacity))
     return [(list(pattern), n) for pattern, n in plan.items()]
 
 
