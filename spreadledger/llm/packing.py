@@ -202,8 +202,9 @@ def packing_plan(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tu
     and the number of sequences that use each.
 
     The configuration program is solved for the histogram and its patterns are used
-    as often as whole pieces allow. What rounding leaves is placed by best fit. The
-    cost depends on the capacity, not on the number of documents.
+    as often as whole pieces allow. What rounding leaves is placed by best fit. Where
+    best fit alone needs fewer sequences, as with very few lengths, its patterns are
+    returned. The cost depends on the capacity, not on the number of documents.
     """
     left = {length: n for length, n in histogram.items() if n}
     plan: Counter = Counter()
@@ -219,6 +220,7 @@ def packing_plan(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tu
                 for x, n in named.items():
                     left[x] -= n * times
     plan.update(_best_fit({length: n for length, n in left.items() if n}, capacity))
+    plan = min(_best_fit({length: n for length, n in histogram.items() if n}, capacity), plan, key=lambda patterns: (sum(patterns.values()), patterns is not plan))
     return [(list(pattern), n) for pattern, n in plan.items()]
 
 

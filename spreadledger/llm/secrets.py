@@ -18,6 +18,9 @@ SHAPES = {
 #: Strings that are tested for randomness.
 STRING = r"[A-Za-z0-9+/_-]{20,}"
 
+#: Strings of one case without digits stand for ordinary text and are never reported as random.
+ORDINARY = r"^[A-Z]?[a-z/_-]+\z|^[A-Z/_-]+\z"
+
 #: The share of ordinary strings accepted among those reported as random.
 FALSE_DISCOVERIES = 0.05
 
@@ -66,7 +69,8 @@ def _randomness(string: Column) -> Column:
         values = F.transform(digits, lambda c: F.instr(F.lit(alphabet), c).cast("double"))
 
         def measured(v: Column) -> Column:
-            squares = F.aggregate(v, F.lit(0.0), lambda total, x: total + F.size(F.filter(v, lambda y: y == x)))
+            counts = F.transform(F.sequence(F.lit(1), F.lit(k)), lambda digit: F.size(F.filter(v, lambda x: x == digit)).cast("double"))
+            squares = F.aggregate(counts, F.lit(0.0), lambda total, count: total + count * count)
             uniformity = (squares * k / n - n - (k - 1)) / F.sqrt(2.0 * (k - 1) * (n - 1) / n)
             pairs = F.zip_with(F.slice(v, 1, F.size(v) - 1), F.slice(v, 2, F.size(v) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
             half = (k + 1) / 2
@@ -105,7 +109,7 @@ def _limits(strings: DataFrame, false_discoveries: float) -> dict[int, float]:
     least as random; longer ordinary strings look even less so. Strings are counted
     in a bounded number of steps for each class, so only those counts are sorted.
     """
-    ordinary = strings["string"].rlike("^[A-Z]?[a-z/_-]+$|^[A-Z/_-]+$")
+    ordinary = strings["string"].rlike(ORDINARY)
     counts = strings.groupBy("length_class", F.least(F.floor(2 * F.sqrt("distance")), F.lit(_STEPS)).cast("int").alias("step")).agg(F.count_if(ordinary).alias("ordinary"), F.count_if(~ordinary).alias("tested"))
     rows = sorted((row.length_class, row.step, row.ordinary, row.tested) for row in counts.collect())
     limits: dict[int, float] = {}
@@ -144,5 +148,5 @@ def find_secrets(documents: DataFrame, false_discoveries: float = FALSE_DISCOVER
 
     limits = _limits(found.select(F.explode("strings").alias("one")).select("one.*"), false_discoveries)
     allowed = lambda m: F.coalesce(*[F.when(m["length_class"] == length_class, m["distance"] < most) for length_class, most in limits.items()], F.lit(False))
-    random = F.transform(F.filter("strings", allowed), span("random", len(SHAPES)))
+    random = F.transform(F.filter("strings", lambda m: allowed(m) & ~m["string"].rlike(ORDINARY)), span("random", len(SHAPES)))
     return found.select("doc_id", "known", F.array_sort(F.concat("known", random)).alias("spans"))
