@@ -26,13 +26,14 @@ from spreadledger.schemas import (
     SPREAD_CHECK,
     SPREAD_REPORT_SLOTS,
 )
-from spreadledger.sinks import write_daily_partitions, write_table
+from spreadledger.sinks import replace_partitions, write_daily_partitions, write_table
 from spreadledger.sources import read_table, scan_landing, scan_partitions, stream_table
 from spreadledger.streaming import jobs as streams
 
 DAY = "2023-06-15"
 MONTH_START, MONTH_END = "2023-06-01", "2023-06-30"
 CURRENCY = "mxn"
+REPLAY_HOURS = 4
 WINDOW_START, WINDOW_END = "2024-06-01T00:00:00+00:00", "2024-06-01T00:10:00+00:00"
 REFRESH_START, REFRESH_END = "2024-05-31T00:00:00", "2024-06-02T00:00:00"
 
@@ -196,8 +197,21 @@ def refresh_spread_report(spark: SparkSession, root: str, start: str = REFRESH_S
     return sr.refresh_spread_report(_t(spark, root, "book_snapshots"), out, start, end).report
 
 
+def _in_arrival_order(spark: SparkSession, root: str, folder: str, hours: int = REPLAY_HOURS) -> DataFrame:
+    """``book_snapshots`` as a stream in the order of arrival, a few hours at a time.
+
+    A file stream takes files by age, so the table is written out again period by
+    period. Each micro-batch then holds one period, and the report's state only the
+    keys that are still within its lateness allowance."""
+    snapshots = _t(spark, root, "book_snapshots")
+    period = F.floor(F.unix_seconds("arrived_at") / (3600 * hours))
+    for row in snapshots.select(period.alias("period")).distinct().orderBy("period").toLocalIterator():
+        snapshots.where(period == row.period).hint("rebalance").write.mode("append").parquet(folder)
+    return spark.readStream.schema(BOOK_SNAPSHOTS).option("maxFilesPerTrigger", 1).parquet(folder)
+
+
 def _stream_report_into(spark: SparkSession, root: str, work: str) -> str:
-    snapshots = stream_table(spark, root, "book_snapshots", BOOK_SNAPSHOTS)
+    snapshots = _in_arrival_order(spark, root, f"{work}/arrivals")
     report_root = f"{work}/report"
     query = streams.stream_spread_report(snapshots, report_root, f"{work}/report-checkpoint")
     try:
@@ -271,18 +285,16 @@ def union_transactions_all(spark: SparkSession, root: str) -> DataFrame:
     return wh.union_transactions(_t(spark, root, "deposits"), _t(spark, root, "withdrawals"), distinct=False)
 
 
-def _stored_fact(spark: SparkSession, fact: DataFrame, schema, name: str, sources: list[DataFrame]) -> DataFrame:
+def _stored_fact(spark: SparkSession, fact: DataFrame, schema, name: str) -> DataFrame:
+    """The fact stored by date in a new folder, where no old day can go stale."""
     out = workspace.run_folder(spark, name)
-    days = _placed_range(sources)
-    if days is not None:
-        write_daily_partitions(fact, out, *days)
+    replace_partitions(fact, out, ["date"])
     return scan_partitions(spark, out, schema).select(*schema.fieldNames())
 
 
 def fct_transactions_summary(spark: SparkSession, root: str) -> DataFrame:
     """Builds the daily transactions fact, stores it by date and reads it back."""
-    sources = [_t(spark, root, "deposits"), _t(spark, root, "withdrawals")]
-    return _stored_fact(spark, _tx_fact(spark, root), FCT_TRANSACTIONS_SUMMARY, "fct-transactions", sources)
+    return _stored_fact(spark, _tx_fact(spark, root), FCT_TRANSACTIONS_SUMMARY, "fct-transactions")
 
 
 def fct_transactions_summary_all(spark: SparkSession, root: str) -> DataFrame:
@@ -292,7 +304,7 @@ def fct_transactions_summary_all(spark: SparkSession, root: str) -> DataFrame:
 
 def fct_logins_summary(spark: SparkSession, root: str) -> DataFrame:
     """Builds the daily logins fact, stores it by date and reads it back."""
-    return _stored_fact(spark, _login_fact(spark, root), FCT_LOGINS_SUMMARY, "fct-logins", [_t(spark, root, "app_events")])
+    return _stored_fact(spark, _login_fact(spark, root), FCT_LOGINS_SUMMARY, "fct-logins")
 
 
 def stored_fact_days(spark: SparkSession, root: str, first: str = MONTH_START, last: str = MONTH_END) -> DataFrame:
@@ -424,7 +436,7 @@ def active_users_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_active_users_by_day(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate daily active users, exact for small days."""
+    """Approximate daily active users, from one sketch per day."""
     return q.approx_active_users_by_day(_tx_fact(spark, root))
 
 

@@ -8,13 +8,16 @@ from pyspark.sql import types as T
 
 from spreadledger.schemas import PAYLOAD
 
-REPLY = T.StructType([T.StructField("payload", PAYLOAD)])
+REPLIES = T.ArrayType(T.StructType([T.StructField("payload", PAYLOAD)]))
 
 
 def parse_reply(body: Column | str = "body") -> Column:
-    """The reply body parsed as JSON; malformed text gives no payload."""
+    """The reply body parsed as JSON; text that is not exactly one JSON value
+    gives NULL. Spark's parser stops after the first value, so the body is read as
+    the only element of an array, where anything after it is an error."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.from_json(b, REPLY, {"mode": "PERMISSIVE"})
+    replies = F.from_json(F.concat(F.lit("["), b, F.lit("]")), REPLIES, {"mode": "PERMISSIVE"})
+    return F.when(F.size(replies) == 1, F.get(replies, 0))
 
 
 def reply_payload(status: Column | str = "status", body: Column | str = "body") -> Column:

@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 # 'YYYY-MM-DD', space or 'T', 'hh:mm:ss', optional fraction, optional zone
 # ('Z', '+hh' or '+hh:mm', either sign).
-PLACEABLE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:[0-9]{2})?)?$"
+PLACEABLE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:[0-9]{2})?)?\z"
+
+# A full date, time and offset. Anything shorter would be read as today's time or as a first of January.
+INSTANT_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2}|[+-][0-9]{2})\z"
 
 SECONDS_PER_DAY = 86400
 SECONDS_PER_HOUR = 3600
@@ -34,8 +37,10 @@ def placed_day(text: Column | str) -> Column:
 
 
 def iso_instant(text: Column | str) -> Column:
-    """ISO-8601 text with its offset as an instant; NULL when NULL or unreadable."""
-    return _col(text).try_cast("timestamp")
+    """ISO-8601 text with its offset as an instant; NULL when NULL, unreadable
+    or without a full date, time and offset."""
+    t = _col(text)
+    return F.when(t.rlike(INSTANT_TEXT), t.try_cast("timestamp"))
 
 
 def _epoch_seconds(ts: Column | str) -> Column:

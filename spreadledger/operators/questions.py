@@ -111,31 +111,19 @@ def active_users_by_day(tx_fact: DataFrame) -> DataFrame:
     return tx_fact.groupBy("date").agg(F.count_distinct("user_id").alias("active_users"))
 
 
-def approx_active_users_by_day(tx_fact: DataFrame, rsd: float = 0.01, exact_below: int = 25) -> DataFrame:
-    """Daily active users from a HyperLogLog++ sketch per day: one pre-aggregated
-    shuffle instead of a distinct per day. At ``rsd=0.01`` small counts come
-    from linear counting, which is off by at most a hash collision or two, so
-    days whose estimate is below ``exact_below`` are recounted exactly from
-    their own rows and small days are never off. The recount touches only those
-    days, selected by a join against one row per day."""
-    estimate = tx_fact.groupBy("date").agg(F.approx_count_distinct("user_id", rsd).alias("estimate"))
-    small_days = estimate.where(F.col("estimate") < exact_below).select("date")
-    exact = (
-        tx_fact.join(small_days, "date", "left_semi")
-        .groupBy("date")
-        .agg(F.count_distinct("user_id").alias("exact"))
-    )
-    return (
-        estimate.join(exact, "date", "left")
-        .select("date", F.coalesce("exact", "estimate").cast("long").alias("active_users"))
-    )
+def approx_active_users_by_day(tx_fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Daily active users from one sketch per day: one pre-aggregated shuffle
+    instead of a distinct count. Small days come out exact."""
+    return daily_user_sketches(tx_fact, lg_config_k).select("date", F.hll_sketch_estimate("users_sketch").alias("active_users"))
 
 
 def daily_user_sketches(tx_fact: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """One mergeable HyperLogLog sketch of the active users per day (about 16
     KiB each at ``lg_config_k=14``), built with map-side partial aggregation.
-    Sketches of any set of days union into that set's unique users."""
-    return tx_fact.groupBy("date").agg(F.hll_sketch_agg("user_id", lg_config_k).alias("users_sketch"))
+    Sketches of any set of days union into that set's unique users. Ids are hashed
+    first, since sketches of text ignore the empty one."""
+    users = F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
+    return tx_fact.groupBy("date").agg(F.hll_sketch_agg(users, F.lit(lg_config_k)).alias("users_sketch"))
 
 
 def approx_active_users_by_week(tx_fact: DataFrame, lg_config_k: int = 14) -> DataFrame:

@@ -181,20 +181,23 @@ def _latest_by_user(tx_fact: DataFrame, login_fact: DataFrame, logins_only: bool
     )
 
 
+def _listed_with(latest: DataFrame, user_ids: DataFrame) -> DataFrame:
+    """One row per listing of a user with their latest days.
+
+    Listings are counted per id and task first, joined once and repeated after,
+    so an id or NULL that makes up much of the list is one row per task in the join."""
+    listed = user_ids.groupBy(F.col("user_id").alias("id"), F.spark_partition_id().alias("task")).agg(F.count(F.lit(1)).cast("int").alias("listings"))
+    joined = listed.join(latest, listed["id"] == latest["user_id"], "left")
+    repeated = joined.withColumn("listing", F.explode(F.array_repeat(F.lit(True), F.col("listings"))))
+    return repeated.select("id", "latest_deposit_ts", "latest_withdrawal_ts", "latest_login_ts")
+
+
 def dim_users(user_ids: DataFrame, tx_fact: DataFrame, login_fact: DataFrame, logins_only: bool = False) -> DataFrame:
     """The user dimension: one row per listed user (duplicates, variants and NULL
     kept) with their latest completed deposit, completed withdrawal and login
     days, matched on exact equality. Users found only in the facts get no row.
-
-    The listed side is the only one shuffled for the join; the latest-days side
-    is already partitioned by ``user_id`` by its aggregation, and adaptive
-    execution broadcasts it when its measured size is small enough.
     """
-    latest = _latest_by_user(tx_fact, login_fact, logins_only)
-    users = user_ids.select(F.col("user_id").alias("id"))
-    return users.join(latest, users["id"] == latest["user_id"], "left").select(
-        "id", "latest_deposit_ts", "latest_withdrawal_ts", "latest_login_ts"
-    )
+    return _listed_with(_latest_by_user(tx_fact, login_fact, logins_only), user_ids)
 
 
 def latest_activity(
@@ -232,10 +235,7 @@ def dim_users_from_exports(
 ) -> DataFrame:
     """:func:`dim_users` computed from the exports without building the facts:
     one aggregation shuffle plus the join of the user list."""
-    latest = latest_activity(deposits, withdrawals, app_events, logins_only)
-    users = user_ids.select(F.col("user_id").alias("id"))
-    joined = users.join(latest, users["id"] == latest["user_id"], "left")
-    return joined.select("id", "latest_deposit_ts", "latest_withdrawal_ts", "latest_login_ts")
+    return _listed_with(latest_activity(deposits, withdrawals, app_events, logins_only), user_ids)
 
 
 def empty_dim_users(user_ids: DataFrame) -> DataFrame:

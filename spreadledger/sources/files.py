@@ -9,6 +9,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
 
@@ -31,13 +32,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, schema: T.StructType, files_per_trigger: int | None = None) -> DataFrame:
-    """The Parquet files of table ``name`` under ``root`` as a stream: files
-    added later are picked up by later micro-batches."""
+    """Table ``name`` under ``root`` as a stream. A folder of Parquet files is read
+    from its own path, so files added later are picked up by later micro-batches;
+    a table stored as one file is read from the folder around it."""
     reader = spark.readStream.schema(schema)
     root = root.rstrip("/")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    path = f"{root}/{name}.parquet"
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    return reader.parquet(path)
 
 
 def scan_order_books(spark: SparkSession, root: str, schema: T.StructType = PAYLOAD) -> DataFrame:
@@ -71,12 +77,13 @@ def scan_landing(
 
 def _cast_by_name(frame: DataFrame, schema: T.StructType) -> DataFrame:
     """Columns of ``schema`` picked by name from text columns. Text stays as
-    found; for other types an empty field is NULL and anything else must cast."""
-    present = set(frame.columns)
+    found; for other types an empty field is NULL and anything else must cast. A
+    column that the header lacks is an error, not a column of NULLs."""
+    missing = [field.name for field in schema.fields if field.name not in frame.columns]
+    if missing:
+        raise ValueError(f"the header has no column {', '.join(missing)}; it has {', '.join(frame.columns)}")
 
     def typed(field: T.StructField):
-        if field.name not in present:
-            return F.lit(None).cast(field.dataType)
         text = F.col(f"`{field.name}`")
         if isinstance(field.dataType, T.StringType):
             return text
@@ -154,15 +161,18 @@ def scan_zipped_csv(
             with archive.open(member) as raw:
                 text = io.TextIOWrapper(raw, encoding="utf-8", newline="")
                 # QUOTE_NOTNULL reads an unquoted empty field as None and "" as ''.
+                csv.field_size_limit(sys.maxsize)  # by default a field over 131,072 characters fails
                 reader = csv.reader(text, quoting=csv.QUOTE_NOTNULL)
                 header = next(reader, None)
                 if header is None:
                     return
                 index = {name: i for i, name in enumerate(header)}
-                picks = [index.get(name) for name in names]
+                if missing := [name for name in names if name not in index]:
+                    raise ValueError(f"the header of {member} has no column {', '.join(missing)}; it has {', '.join(header)}")
+                picks = [index[name] for name in names]
                 batch: list[list[str | None]] = []
                 for record in reader:
-                    batch.append([record[i] if i is not None and i < len(record) else None for i in picks])
+                    batch.append([record[i] if i < len(record) else None for i in picks])
                     if len(batch) >= batch_rows:
                         yield pd.DataFrame(batch, columns=names, dtype=object)
                         batch = []

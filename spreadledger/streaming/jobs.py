@@ -30,6 +30,9 @@ from spreadledger.schemas import LANDING_PARTITIONS, REPORT_PARTITIONS, SPREAD_R
 # time equals the watermark.
 LATENESS = "10 minutes 1 millisecond"
 
+# Tasks that write one report slot of a micro-batch.
+SLOT_TASKS = 4
+
 
 def _start(spark, state_partitions: int | None, start):
     """Starts a query; ``state_partitions`` sets how many partitions its state
@@ -110,13 +113,13 @@ def stream_spread_report(
     snapshots land. Use a root of its own: the stream's commit log would hide
     files a batch refresh writes into the same folder.
 
-    Rows are grouped by slot before the sink, so each micro-batch writes one
-    file per slot it touches rather than one per task and slot; a micro-batch
-    spans minutes of snapshots, so no slot grows without bound.
+    Rows are grouped by slot before the sink, so each micro-batch writes a few
+    files per slot it touches rather than one per task and slot. A live micro-batch
+    covers one or two slots, so each is spread over ``SLOT_TASKS`` tasks.
     """
     writer = (
         streaming_spread_rows(snapshots, lateness)
-        .repartition(*REPORT_PARTITIONS)
+        .repartition(*REPORT_PARTITIONS, F.pmod(F.xxhash64("orderbook_timestamp", "book"), F.lit(SLOT_TASKS)))
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy(*REPORT_PARTITIONS)

@@ -3,8 +3,6 @@ that SQL over the same tables."""
 
 from __future__ import annotations
 
-import os
-
 import pytest
 
 from spreadledger import catalog, reference_sql
@@ -13,17 +11,11 @@ from tests.compare import diff, duckdb_rows, spark_rows
 # Catalog functions whose name differs from the query they answer.
 _FUNCTION = {"scan_partitions": "stored_fact_days"}
 
-# Replaying every day of history one merge at a time takes minutes; the daily
-# merge is covered on small exports in test_warehouse. Set RUN_SLOW=1 to include it.
-SLOW = {"upsert_dim_users"}
-
 SQL = reference_sql.all_sql()
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql(spark, sf_dir, name):
-    if name in SLOW and not os.environ.get("RUN_SLOW"):
-        pytest.skip("slow: replays every day of history")
     query = getattr(catalog, _FUNCTION.get(name, name))
     got = spark_rows(query(spark, sf_dir))
     want = duckdb_rows(SQL[name], sf_dir)
