@@ -16,6 +16,7 @@ JSON lines (``--snapshots-format json``); ``--exports`` is a folder holding
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import json
 import sys
 
@@ -35,7 +36,9 @@ def _parser() -> argparse.ArgumentParser:
 
     report = jobs.add_parser("refresh-spread-report", help="rebuild report slots and run the spread check")
     report.add_argument("--snapshots", required=True)
-    report.add_argument("--snapshots-format", choices=("parquet", "json"), default="parquet")
+    report.add_argument("--snapshots-format", choices=("parquet", "json", "landing"), default="parquet",
+                        help="landing: JSON lines under capture hours, of which only those that can matter are read")
+    report.add_argument("--lateness-hours", type=float, default=24, help="how late a snapshot may land (format landing)")
     report.add_argument("--report", required=True)
     report.add_argument("--start", required=True)
     report.add_argument("--end", required=True)
@@ -66,6 +69,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
     if args.job == "refresh-spread-report":
         if args.snapshots_format == "json":
             snapshots = scan_order_books(spark, args.snapshots)
+        elif args.snapshots_format == "landing":
+            lateness = dt.timedelta(hours=args.lateness_hours)
+            snapshots = landing.read_landing_window(spark, args.snapshots, args.start, args.end, lateness)
         else:
             snapshots = spark.read.parquet(args.snapshots)
         result = sr.refresh_spread_report(snapshots, args.report, args.start, args.end, args.threshold)

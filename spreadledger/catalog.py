@@ -171,6 +171,16 @@ def daily_spread_summary(spark: SparkSession, root: str, threshold: float = ob.D
     return ob.daily_spread_summary(spread_report_slots(spark, root), threshold)
 
 
+def market_depth_by_slot(spark: SparkSession, root: str) -> DataFrame:
+    """Average tradable amount within one percent of the best prices, per book and slot."""
+    return ob.market_depth_by_slot(_t(spark, root, "book_snapshots"))
+
+
+def wide_spread_episodes(spark: SparkSession, root: str, threshold: float = ob.DEFAULT_THRESHOLD) -> DataFrame:
+    """Runs of consecutive spreads above the threshold, one row each, to notify once."""
+    return ob.wide_spread_episodes(spread_report(spark, root), threshold)
+
+
 def approx_spread_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 95th-percentile spread per book and day."""
     return ob.approx_spread_quantiles(spread_report_slots(spark, root))
@@ -492,6 +502,11 @@ def new_users_by_day(spark: SparkSession, root: str) -> DataFrame:
     return q.new_users_by_day(t["deposits"], t["withdrawals"], t["app_events"])
 
 
+def user_retention_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Users of each monthly cohort who were active again in later months."""
+    return q.user_retention_by_month(_tx_fact(spark, root, distinct=False))
+
+
 def duplicate_user_ids(spark: SparkSession, root: str) -> DataFrame:
     """User ids listed more than once."""
     return q.duplicate_user_ids(_t(spark, root, "user_ids"))

@@ -47,3 +47,20 @@ def spread_pct(bid: Column | str = "bid", ask: Column | str = "ask") -> Column:
     Negative for a crossed book."""
     b, a = _col(bid), _col(ask)
     return F.when(a != 0, F.try_divide((a - b) * 100, a))
+
+
+def depth_near_best(levels: Column | str, within: float, lowest: bool = False) -> Column:
+    """Sum of price times amount over the levels priced within a share ``within``
+    of the best price: the highest, or the ``lowest``. A level counts when both
+    its numbers are plain numerals; 0 when none does."""
+    plain = F.filter(_col(levels), lambda level: level["price"].rlike(PLAIN_DECIMAL) & level["amount"].rlike(PLAIN_DECIMAL))
+    numbers = F.transform(plain, lambda level: F.struct(level["price"].cast("double").alias("price"), level["amount"].cast("double").alias("amount")))
+    best = F.array_min(numbers["price"]) if lowest else F.array_max(numbers["price"])
+
+    def depth(limit: Column) -> Column:
+        near = F.filter(numbers, lambda level: level["price"] <= limit if lowest else level["price"] >= limit)
+        return F.aggregate(near, F.lit(0.0), lambda total, level: total + level["price"] * level["amount"])
+
+    # The limit is bound as the element of an array, so it is computed once, not for every level.
+    limits = F.array(best * F.lit(1 + within if lowest else 1 - within))
+    return F.coalesce(F.get(F.transform(limits, depth), 0), F.lit(0.0))

@@ -8,6 +8,8 @@ results never depend on the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -85,3 +87,12 @@ def utc_parts(ts: Column | str) -> dict[str, Column]:
         "day": F.date_format(day, "dd"),
         "hour": F.when(hour.isNotNull(), F.format_string("%02d", hour)),
     }
+
+
+def utc_time(value: dt.datetime | str) -> dt.datetime:
+    """A parameter given as ISO text or a time, as UTC time without zone."""
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return value

@@ -9,17 +9,19 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadledger.functions import (
     best_ask,
     best_bid,
+    depth_near_best,
     first_bid_book,
     iso_instant,
     reply_payload,
     spread_pct,
     utc_date,
+    utc_hour_start,
     utc_slot,
 )
 from spreadledger.schemas import PAYLOAD
@@ -125,8 +127,9 @@ def _arrival(snapshots: DataFrame) -> Column:
     return F.lit(None).cast("timestamp")
 
 
-def _priced_snapshots(snapshots: DataFrame) -> DataFrame:
-    """The narrow per-row columns the report needs, prices already reduced."""
+def _priced_snapshots(snapshots: DataFrame, *more: Column) -> DataFrame:
+    """The narrow per-row columns the report needs, prices already reduced, and
+    the columns ``more``."""
     return snapshots.select(
         iso_instant("updated_at").alias("orderbook_timestamp"),
         "sequence",
@@ -134,6 +137,7 @@ def _priced_snapshots(snapshots: DataFrame) -> DataFrame:
         first_bid_book("bids").alias("book"),
         best_bid("bids").alias("bid"),
         best_ask("asks").alias("ask"),
+        *more,
     )
 
 
@@ -272,3 +276,74 @@ def daily_spread_summary(report_slots: DataFrame, threshold: float = DEFAULT_THR
         F.count_if(spread > F.lit(threshold)).alias("over_limit"),
         F.count_if(F.col("bid") > F.col("ask")).alias("crossed"),
     )
+
+
+def market_depth_by_slot(snapshots: DataFrame, within: float = 0.01) -> DataFrame:
+    """Per book and slot: distinct snapshots and how much, on average, could be
+    traded on each side at prices within a share ``within`` of the best one.
+
+    Snapshots are deduplicated as in the report, and the same copy is kept. Both
+    depths are computed before that, so level arrays are never shuffled.
+    """
+    rows = _priced_snapshots(snapshots, depth_near_best("bids", within).alias("bid_depth"), depth_near_best("asks", within, lowest=True).alias("ask_depth"))
+    first = F.min(F.struct("arrived_at", "book", "bid", "ask", "bid_depth", "ask_depth"))
+    kept = rows.groupBy("orderbook_timestamp", "sequence").agg(first.alias("first")).select("orderbook_timestamp", "first.*")
+    return assign_report_slot(kept).groupBy("book", "report_date", "slot").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.avg("bid_depth").alias("avg_bid_depth"),
+        F.avg("ask_depth").alias("avg_ask_depth"),
+    )
+
+
+def wide_spread_episodes(report: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Unbroken runs of spreads above the threshold, per book in time order:
+    start, the first time after the run (NULL if there is none yet), snapshots
+    above the threshold and the widest spread.
+
+    Runs are found within each book and hour, so no task sorts the history of a
+    book. Only an hour's first and last run can go on in another hour; those are
+    joined along the book, at most two rows an hour.
+    """
+    priced = report.where("book IS NOT NULL AND orderbook_timestamp IS NOT NULL AND spread IS NOT NULL")
+    moments = priced.groupBy("book", "orderbook_timestamp").agg(
+        F.max("spread").alias("peak_spread"), F.count_if(F.col("spread") > F.lit(threshold)).alias("snapshots")
+    )
+    in_hour = Window.partitionBy("book", "hour").orderBy("orderbook_timestamp")
+    wide = F.col("snapshots") > 0
+    before = F.lag(wide).over(in_hour)
+    marked = moments.withColumn("hour", utc_hour_start("orderbook_timestamp")).select(
+        "*",
+        wide.alias("wide"),
+        before.isNull().alias("opens_hour"),
+        F.when(before == wide, 0).otherwise(1).alias("turn"),
+        F.lead("orderbook_timestamp").over(in_hour).alias("next"),
+    )
+    runs = (
+        marked.withColumn("run", F.sum("turn").over(in_hour))
+        .groupBy("book", "hour", "run", "wide")
+        .agg(
+            F.min("orderbook_timestamp").alias("started_at"),
+            F.max_by("next", "orderbook_timestamp").alias("ended_at"),
+            F.sum("snapshots").alias("snapshots"),
+            F.max("peak_spread").alias("peak_spread"),
+            F.bool_or("opens_hour").alias("opens_hour"),
+        )
+    )
+    columns = ["book", "started_at", "ended_at", "snapshots", "peak_spread"]
+    at_edge = F.col("opens_hour") | F.col("ended_at").isNull()
+    along = Window.partitionBy("book").orderBy("started_at")
+    goes_on = F.col("opens_hour") & F.coalesce(F.lag("wide").over(along), F.lit(False))
+    joined = (
+        runs.where(at_edge)
+        .select("*", F.when(goes_on, 0).otherwise(1).alias("begins"), F.coalesce("ended_at", F.lead("started_at").over(along)).alias("after"))
+        .withColumn("episode", F.sum("begins").over(along))
+        .where("wide")
+        .groupBy("book", "episode")
+        .agg(
+            F.max_by("after", "started_at").alias("ended_at"),
+            F.min("started_at").alias("started_at"),
+            F.sum("snapshots").alias("snapshots"),
+            F.max("peak_spread").alias("peak_spread"),
+        )
+    )
+    return runs.where(F.col("wide") & ~at_edge).select(*columns).union(joined.select(*columns))

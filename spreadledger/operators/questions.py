@@ -262,6 +262,22 @@ def new_users_by_day(deposits: DataFrame, withdrawals: DataFrame, app_events: Da
     return first.groupBy("date").agg(F.count(F.lit(1)).alias("new_users"))
 
 
+def user_retention_by_month(tx_fact: DataFrame) -> DataFrame:
+    """Of the users whose first transaction fell in a month, how many were active
+    in each month from then on.
+
+    One shuffle gathers the months of each user (a set that the calendar bounds);
+    everything after it works on counts.
+    """
+    months = tx_fact.groupBy("user_id").agg(F.collect_set(F.trunc("date", "month")).alias("months"))
+    active = months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+    counts = active.groupBy("cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_later")).agg(
+        F.count(F.lit(1)).alias("active_users")
+    )
+    joined = F.max(F.when(F.col("months_later") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_month"))
+    return counts.select("cohort_month", "months_later", joined.alias("cohort_users"), "active_users")
+
+
 def duplicate_user_ids(user_ids: DataFrame) -> DataFrame:
     """Non-NULL user ids listed more than once, with their number of listings."""
     return (

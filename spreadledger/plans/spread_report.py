@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from spreadledger.functions import utc_time
 from spreadledger.operators.order_books import (
     DEFAULT_THRESHOLD,
     SLOT_MINUTES,
@@ -34,14 +35,6 @@ class SpreadRefresh:
     emptied_slots: list[tuple]
 
 
-def _utc(value: dt.datetime | str) -> dt.datetime:
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    if value.tzinfo is not None:
-        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return value
-
-
 def check_slot_edges(start: dt.datetime, end: dt.datetime, minutes: int = SLOT_MINUTES) -> None:
     """Rejects bounds that are not on slot edges; a partial slot would replace
     a whole stored slot with part of one."""
@@ -115,7 +108,7 @@ def refresh_spread_report(
     every refresh of a report root or for none. The check is advisory: an
     error in it is logged and never fails the refresh.
     """
-    start, end = _utc(start), _utc(end)
+    start, end = utc_time(start), utc_time(end)
     check_slot_edges(start, end, minutes)
     in_range = filter_time_window(snapshots, start, end, closed="left")
     report = spread_report_slots(in_range)

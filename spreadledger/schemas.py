@@ -159,8 +159,3 @@ EXPORTS = {
     "app_events": APP_EVENTS,
     "user_ids": USER_IDS,
 }
-
-
-def without(schema: T.StructType, *names: str) -> T.StructType:
-    """The schema minus the named fields, e.g. a table without its partition columns."""
-    return T.StructType([f for f in schema.fields if f.name not in names])

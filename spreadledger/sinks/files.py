@@ -3,7 +3,7 @@
 Partitioned tables are replaced partition by partition with Spark's dynamic
 partition overwrite: only the partitions present in the new rows are replaced.
 A requested partition that came out empty gets no rows and so would keep its
-old files; it is replaced by an empty write of its own.
+old files; an overwrite of its own leaves it without data files.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spreadledger.functions import utc_parts
-from spreadledger.schemas import LANDING_PARTITIONS, without
+from spreadledger.schemas import LANDING_PARTITIONS
 
 
 def _writer(frame: DataFrame, fmt: str):
@@ -93,6 +93,19 @@ def stored_partitions(
     return found
 
 
+def _stored_among(spark, root: str, partition_by: Sequence[str], wanted: set[tuple[str, ...]]) -> set[tuple[str, ...]]:
+    """Those of the ``wanted`` partitions that hold data files. Only their own
+    directories are listed, however many the table has."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    storage = path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    found = set()
+    for values in wanted:
+        folder = path(_partition_path(root, dict(zip(partition_by, values))))
+        if storage.exists(folder) and any(file.getPath().getName()[0] not in "_." for file in storage.listStatus(folder)):
+            found.add(values)
+    return found
+
+
 def replace_partitions(
     frame: DataFrame,
     root: str,
@@ -108,15 +121,15 @@ def replace_partitions(
     partition across tasks and packs small ones together.
 
     ``requested`` lists the partition values the caller rebuilt; those that came
-    out empty but held stored files before the write are replaced by an empty
-    partition. The stored partitions come from the file listing (nothing is
-    read; a new table costs nothing), and the set written is observed during the
-    same write, bounded by the request. Returns the partitions that were cleared.
+    out empty but held data files before the write are left without any, so a
+    rerun has nothing to clear. Only the requested partitions are listed, and the
+    set written is observed during the same write, bounded by the request.
+    Returns the partitions that were cleared.
     """
     cols = list(partition_by)
     spark = frame.sparkSession
     wanted = set() if requested is None else {tuple(str(v) for v in r) for r in requested}
-    existing = stored_partitions(spark, root, cols, fmt, frame.schema) & wanted if wanted else set()
+    existing = _stored_among(spark, root, cols, wanted)
     # Only requested partitions that already hold files can go stale; when
     # there are none, the write needs no observation at all.
     seen = Observation("partitions_written") if existing else None
@@ -135,9 +148,10 @@ def replace_partitions(
     written = {tuple(str(v) for v in row) for row in seen.get["parts"]}
     stale = sorted(existing - written)
     if stale:
-        empty = spark.createDataFrame([], without(frame.schema, *cols))
+        # A partitioned write without rows makes no file, an unpartitioned one an empty file.
+        nothing = _writer(spark.createDataFrame([], frame.schema), fmt).mode("overwrite").partitionBy(*cols)
         for values in stale:
-            _writer(empty, fmt).mode("overwrite").save(_partition_path(root, dict(zip(cols, values))))
+            nothing.option("partitionOverwriteMode", "static").save(_partition_path(root, dict(zip(cols, values))))
     return stale
 
 
