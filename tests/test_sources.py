@@ -125,7 +125,7 @@ def test_zipped_csv_byte_fallback_reads_the_same_rows(spark, scratch, monkeypatc
 
     folder = os.path.join(scratch, "zips")
     os.makedirs(folder)
-    member = 'deposit_id,user_id,amount\n"1","u1","2.5"\n"2",,\n'
+    member = 'deposit_id,user_id,amount,event_timestamp,currency,tx_status\n"1","u1","2.5",,,\n"2",,,,,\n'
     for i in range(2):
         with zipfile.ZipFile(os.path.join(folder, f"d{i}.zip"), "w") as archive:
             archive.writestr("deposits.csv", member)
