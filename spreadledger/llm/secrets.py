@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,18 +21,22 @@ SHAPES = {
 #: Strings that are tested for randomness.
 STRING = r"[A-Za-z0-9+/_-]{20,}"
 
-#: Strings of one case without digits stand for ordinary text and are never reported as random.
-ORDINARY = r"^[A-Z]?[a-z/_-]+\z|^[A-Z/_-]+\z"
-
-#: The share of ordinary strings accepted among those reported as random.
+#: The share of random strings accepted among those dismissed as ordinary.
 FALSE_DISCOVERIES = 0.05
 
-_ALPHABETS = {
-    "hex": ("^[0-9a-fA-F]+$", "0123456789abcdef"),
-    "base32": ("^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
-    "base64": ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
-}
+# Letters from common to rare, so that ordinary text keeps to one end of an alphabet.
+_LETTERS = "etaoinsrhldcumfpgwybvkxjqz"
+
+# The first alphabet whose pattern fits is a string's own. Those of one case are lower-case here.
+_ALPHABETS = [
+    (r"^[0-9a-fA-F]+\z", "0123456789abcdef"),
+    (r"^([a-z]+|[A-Z]+)\z", _LETTERS),
+    (r"^([a-z2-7]+|[A-Z2-7]+)\z", _LETTERS + "234567"),
+    (r"^([a-z0-9]+|[A-Z0-9]+)\z", _LETTERS + "0123456789"),
+    ("", _LETTERS + _LETTERS.upper() + "0123456789+/"),
+]
 _STEPS = 400
+_SIMULATED = 5000
 
 
 def _let(value: Column, then) -> Column:
@@ -59,70 +66,93 @@ def _matches(text: Column, pattern: str, group: int = 0) -> Column:
     return _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda found: F.when(F.size(found) > 0, located(found)).otherwise(none))
 
 
-def _randomness(string: Column) -> Column:
-    """How far a string is from a random one of its encoding: the squared
-    deviations of three tests, summed. Random strings give small values."""
+def _alphabet(string: Column) -> Column:
+    """The number of the alphabet that a string is written in."""
+    chosen = F.lit(len(_ALPHABETS) - 1)
+    for number, (shape, _) in reversed(list(enumerate(_ALPHABETS[:-1]))):
+        chosen = F.when(string.rlike(shape), F.lit(number)).otherwise(chosen)
+    return chosen
+
 
-    def tests(alphabet: str, digits: Column) -> Column:
-        k = len(alphabet)
+def _randomness(string: Column, alphabet: Column) -> Column:
+    """How far a string is from a random one of its alphabet: the squared
+    deviations of four tests, summed. Random strings give small values."""
+
+    def tests(symbols: str, digits: Column) -> Column:
+        k = len(symbols)
         n = F.size(digits).cast("double")
-        values = F.transform(digits, lambda c: F.instr(F.lit(alphabet), c).cast("double"))
+        values = F.transform(digits, lambda c: F.instr(F.lit(symbols), c).cast("double"))
 
         def measured(v: Column) -> Column:
             counts = F.transform(F.sequence(F.lit(1), F.lit(k)), lambda digit: F.size(F.filter(v, lambda x: x == digit)).cast("double"))
             squares = F.aggregate(counts, F.lit(0.0), lambda total, count: total + count * count)
-            uniformity = (squares * k / n - n - (k - 1)) / F.sqrt(2.0 * (k - 1) * (n - 1) / n)
             pairs = F.zip_with(F.slice(v, 1, F.size(v) - 1), F.slice(v, 2, F.size(v) - 1), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
             half = (k + 1) / 2
             high = F.size(F.filter(v, lambda x: x > half)).cast("double")
             changes = F.size(F.filter(pairs, lambda p: (p["a"] > half) != (p["b"] > half)))
-            expected = 2 * high * (n - high) / n
-            spread = F.sqrt(F.greatest(expected * (expected - 1) / (n - 1), F.lit(0.25)))
-            spread_of_values = (k * k - 1) / 12
+            total = F.aggregate(v, F.lit(0.0), lambda total, x: total + x - half)
             product = F.aggregate(pairs, F.lit(0.0), lambda total, p: total + (p["a"] - half) * (p["b"] - half))
-            correlation = product / spread_of_values / F.sqrt(n - 1)
-            square = lambda x: x * x
-            return square(F.greatest(uniformity, F.lit(0.0))) + square((changes - expected) / spread) + square(correlation)
+            return _deviation(k, n, squares, high, changes, total, product, F.sqrt, F.greatest, F.lit)
 
         return _let(values, measured)
 
-    hex_shape, hex_alphabet = _ALPHABETS["hex"]
-    base32_shape, base32_alphabet = _ALPHABETS["base32"]
-    return (
-        F.when(string.rlike(hex_shape), tests(hex_alphabet, F.split(F.lower(string), "")))
-        .when(string.rlike(base32_shape), tests(base32_alphabet, F.split(string, "")))
-        .otherwise(tests(_ALPHABETS["base64"][1], F.split(F.translate(string, "-_", "+/"), "")))
-    )
-
+    distance = tests(_ALPHABETS[-1][1], F.split(F.translate(string, "-_", "+/"), ""))
+    for number, (_, symbols) in enumerate(_ALPHABETS[:-1]):
+        distance = F.when(alphabet == number, tests(symbols, F.split(F.lower(string), ""))).otherwise(distance)
+    return distance
 
-def _length_class(length: Column) -> Column:
-    """Strings of similar length: two classes for each doubling."""
-    return F.floor(2 * F.log2(length.cast("double"))).cast("int")
 
+def _deviation(k, n, squares, high, changes, total, product, sqrt, greatest, constant):
+    """The summed squares of the tests of uniformity, of level, of runs and of
+    serial correlation, for ``n`` symbols of ``k``. Works on columns and on arrays."""
+    uniformity = (squares * k / n - n - (k - 1)) / sqrt(2.0 * (k - 1) * (n - 1) / n)
+    expected = 2 * high * (n - high) / n
+    runs = (changes - expected) / sqrt(greatest(expected * (expected - 1) / (n - 1), constant(0.25)))
+    variance = (k * k - 1) / 12
+    level = total / sqrt(n * variance)
+    correlation = product / variance / sqrt(n - 1)
+    return uniformity * uniformity + level * level + runs * runs + correlation * correlation
 
-def _limits(strings: DataFrame, false_discoveries: float) -> dict[int, float]:
-    """For each length class the largest distance from randomness that still counts
-    as random, by Benjamini and Hochberg's rule.
 
-    Strings of one case without digits stand for ordinary text. The p-value of
-    another string is the share of them, up to its own length class, that look at
-    least as random; longer ordinary strings look even less so. Strings are counted
-    in a bounded number of steps for each class, so only those counts are sorted.
+def _length_class(length: Column) -> Column:
+    """Strings of similar length: two classes for each doubling, up to 256 characters."""
+    return F.least(F.floor(2 * F.log2(length.cast("double"))), F.lit(16)).cast("int")
+
+
+@lru_cache(maxsize=None)
+def _random_distances(k: int, length_class: int) -> np.ndarray:
+    """Distances of simulated random strings of ``k`` symbols, in order."""
+    n = max(20, round(2 ** ((length_class + 0.5) / 2)))
+    v = np.random.default_rng(k * 100 + length_class).integers(1, k + 1, (_SIMULATED, n))
+    counts = np.bincount((np.arange(_SIMULATED)[:, None] * k + v - 1).ravel(), minlength=_SIMULATED * k).reshape(_SIMULATED, k)
+    above, centred = v > (k + 1) / 2, v - (k + 1) / 2
+    changes = (above[:, 1:] != above[:, :-1]).sum(axis=1)
+    product = (centred[:, 1:] * centred[:, :-1]).sum(axis=1)
+    return np.sort(_deviation(k, float(n), (counts**2).sum(axis=1), above.sum(axis=1), changes, centred.sum(axis=1), product, np.sqrt, np.maximum, float))
+
+
+def _limits(strings: DataFrame, false_discoveries: float) -> dict[tuple[int, int], float]:
+    """For each alphabet and length class the distance from which a string counts
+    as ordinary, by Benjamini and Hochberg's rule over all strings.
+
+    The p-value of a string is the share of random strings of its alphabet and
+    length that are at least as far from randomness. It needs no other string, so
+    the rule holds for any number of them. Strings are counted in a bounded number
+    of steps for each class, so only those counts are sorted.
     """
-    ordinary = strings["string"].rlike(ORDINARY)
-    counts = strings.groupBy("length_class", F.least(F.floor(2 * F.sqrt("distance")), F.lit(_STEPS)).cast("int").alias("step")).agg(F.count_if(ordinary).alias("ordinary"), F.count_if(~ordinary).alias("tested"))
-    rows = sorted((row.length_class, row.step, row.ordinary, row.tested) for row in counts.collect())
-    limits: dict[int, float] = {}
-    for length_class in {row[0] for row in rows}:
-        plain = [row for row in rows if row[0] <= length_class]
-        own = [row for row in rows if row[0] == length_class]
-        total, tested, found = sum(row[2] for row in plain), sum(row[3] for row in own), 0
-        for _, step, _, n in own:
-            found += n
-            p = (1 + sum(row[2] for row in plain if row[1] <= step)) / (1 + total)
-            if found and p * tested / found <= false_discoveries:
-                limits[length_class] = ((step + 1) / 2) ** 2
-    return limits
+    step = F.least(F.floor(10 * F.sqrt("distance")), F.lit(_STEPS)).cast("int")
+    rows = strings.groupBy("alphabet", "length_class", step.alias("step")).agg(F.count("*").alias("n")).collect()
+    steps = (np.arange(_STEPS + 1) / 10) ** 2
+    share = {}
+    for kind in {(row.alphabet, row.length_class) for row in rows}:
+        simulated = _random_distances(len(_ALPHABETS[kind[0]][1]), kind[1])
+        share[kind] = (1 + _SIMULATED - np.searchsorted(simulated, steps)) / (1 + _SIMULATED)
+    tested, found, most = sum(row.n for row in rows), 0, 0.0
+    for p, n in sorted((share[row.alphabet, row.length_class][row.step], row.n) for row in rows):
+        found += n
+        if p * tested / found <= false_discoveries:
+            most = p
+    return {kind: float(steps[np.argmax(p <= most)]) if (p <= most).any() else float("inf") for kind, p in share.items()}
 
 
 def find_secrets(documents: DataFrame, false_discoveries: float = FALSE_DISCOVERIES) -> DataFrame:
@@ -131,10 +161,10 @@ def find_secrets(documents: DataFrame, false_discoveries: float = FALSE_DISCOVER
 
     ``known`` holds matches of the three known shapes; ``spans`` has the kind
     ``random`` besides: strings of 20 or more characters of a code alphabet that
-    pass as random under a test of uniformity, of runs and of serial correlation.
-    How random a string must look depends on its length and is set so that few
-    ordinary strings are among those reported. Where the corpus has too few
-    ordinary strings to tell, none is added.
+    pass as random under tests of uniformity, of level, of runs and of serial
+    correlation. Each is held against random strings of its own length and
+    alphabet, so a single string in a corpus is judged too. At most a share of
+    ``false_discoveries`` of the strings left out as ordinary is expected to be random.
 
     A null text counts as empty. Each row gives one row, also where doc_id is null
     or repeated. All of it is built-in expressions; texts are scanned once.
@@ -143,10 +173,11 @@ def find_secrets(documents: DataFrame, false_discoveries: float = FALSE_DISCOVER
     span = lambda kind, rank: lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"), F.lit(kind).alias("kind"))
     at_least = lambda least: lambda m: m["size"] >= least
     known = [F.transform(F.filter(_matches(text, pattern, group), at_least(least)), span(kind, rank)) for rank, (kind, (pattern, group, least)) in enumerate(SHAPES.items())]
-    strings = F.transform(_matches(text, STRING), lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end"), m["string"].alias("string"), _length_class(m["size"]).alias("length_class"), _randomness(m["string"]).alias("distance")))
+    tested = lambda m: lambda alphabet: F.struct(m["start"].alias("start"), m["end"].alias("end"), alphabet.alias("alphabet"), _length_class(m["size"]).alias("length_class"), _randomness(m["string"], alphabet).alias("distance"))
+    strings = F.transform(_matches(text, STRING), lambda m: _let(_alphabet(m["string"]), tested(m)))
     found = stored(documents.select("doc_id", F.array_sort(F.concat(*known)).alias("known"), strings.alias("strings")), "secret-candidates")
 
     limits = _limits(found.select(F.explode("strings").alias("one")).select("one.*"), false_discoveries)
-    allowed = lambda m: F.coalesce(*[F.when(m["length_class"] == length_class, m["distance"] < most) for length_class, most in limits.items()], F.lit(False))
-    random = F.transform(F.filter("strings", lambda m: allowed(m) & ~m["string"].rlike(ORDINARY)), span("random", len(SHAPES)))
+    allowed = lambda m: F.coalesce(*[F.when((m["alphabet"] == alphabet) & (m["length_class"] == length_class), m["distance"] < least) for (alphabet, length_class), least in limits.items()], F.lit(False))
+    random = F.transform(F.filter("strings", allowed), span("random", len(SHAPES)))
     return found.select("doc_id", "known", F.array_sort(F.concat("known", random)).alias("spans"))
