@@ -47,10 +47,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every document's pieces in training sequences, with a checksum
-    of their token ids."""
-    pieces = tokenized_pieces(docs, tokenizer_path())
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    """The token ids of every document's pieces with their place in training
+    sequences, and a checksum of the ids."""
+    return pack(tokenized_pieces(docs, tokenizer_path())).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

@@ -61,8 +61,8 @@ def licenses(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's pieces with their place in training sequences."""
-    pieces = tokenized_pieces(read_table(spark, root, "documents"), tokenizer_path())
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    packed = pack(tokenized_pieces(read_table(spark, root, "documents"), tokenizer_path()))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def secrets(spark: SparkSession, root: str) -> DataFrame:
