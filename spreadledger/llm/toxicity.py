@@ -1,15 +1,17 @@
 """Toxicity scores from compression distances.
 
-Two zstandard dictionaries are built, one from the words that mark toxic texts
-and one from ordinary text. A word that compresses shorter with the first than
-with the second is evidence of toxicity, also when it is a new form of a known
-word, since compression matches any common part.
+Two zstandard dictionaries are built from running text, one of toxic and one of
+ordinary texts. A window of several words that compresses shorter with the first
+than with the second is evidence of toxicity, also where each of its words is
+common. Two more dictionaries hold the words that mark toxic texts and ordinary
+words. They show single words, also new forms of a known word, since compression
+matches any common part.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +29,9 @@ SAMPLE = 2000
 _FRAGMENT = 5
 _DICTIONARY_BYTES = 32768
 _CACHED = 400_000
+_RUNNING_BYTES = 65536
+_WINDOW = 64
+_STRIDE = 48
 # The last bytes of a window are never matched, so each window ends with bytes that both dictionaries hold.
 _PADDING = bytes(range(128, 152))
 
@@ -46,23 +51,58 @@ def _fragments(word: str) -> set[str]:
     return {word[i : i + _FRAGMENT] for i in range(max(1, len(word) - _FRAGMENT + 1))}
 
 
-def _compressor(words: Counter) -> zstandard.ZstdCompressor:
-    """A compressor whose dictionary ends with the most common of ``words``."""
-    common = b"".join(_window(word) for word, _ in reversed(words.most_common(_DICTIONARY_BYTES // 4)))
+def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    """A compressor with ``content`` as its dictionary."""
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY, min_match=4, window_log=16, hash_log=14, chain_log=15, search_log=5,
+        strategy=zstandard.STRATEGY_LAZY, min_match=4, window_log=17, hash_log=15, chain_log=16, search_log=5,
         write_content_size=0, write_checksum=0, write_dict_id=0, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
     )
-    dictionary = zstandard.ZstdCompressionDict(common[-_DICTIONARY_BYTES:] + _PADDING, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary = zstandard.ZstdCompressionDict(content + _PADDING, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(compression_params=settings, dict_data=dictionary)
 
 
+def _common(words: Counter) -> bytes:
+    """The most common of ``words``, the first of them last."""
+    return b"".join(_window(word) for word, _ in reversed(words.most_common(_DICTIONARY_BYTES // 4)))[-_DICTIONARY_BYTES:]
+
+
+def _running(texts: list[str]) -> bytes:
+    """Running text from all over ``texts``, an equal share of each one used."""
+    share = max(2 * _WINDOW, _RUNNING_BYTES // max(1, len(texts)))
+    parts = []
+    for i, text in enumerate(texts[:: max(1, len(texts) * share // _RUNNING_BYTES)]):
+        data = " ".join(_words(text)).encode()
+        at = i * 7919 % max(1, len(data) - share + 1)
+        parts.append(data[at : at + share])
+    return b"\x05".join(parts)[:_RUNNING_BYTES]
+
+
+class _Passages:
+    """Evidence from windows over whole texts."""
+
+    def __init__(self, toxic: bytes, ordinary: bytes):
+        self.toxic, self.ordinary = _compressor(toxic), _compressor(ordinary)
+
+    def of(self, texts: Iterable[bytes]) -> np.ndarray:
+        """Per text, in lower case with single blanks: the mean and the largest
+        number of bytes that a window saves with the toxic dictionary over the
+        ordinary one, and how many windows save 8 bytes or more."""
+        toxic, ordinary, rows = self.toxic.compress, self.ordinary.compress, []
+        for text in texts:
+            windows = [text[at : at + _WINDOW] + _PADDING for at in range(0, max(1, len(text) - _WINDOW + _STRIDE), _STRIDE)] if text else []
+            savings = [len(ordinary(window)) - len(toxic(window)) for window in windows] or [0]
+            rows.append((sum(savings) / len(savings), max(savings), sum(saved >= 8 for saved in savings)))
+        found = np.array(rows, float).reshape(-1, 3)
+        found[:, 2] = np.log1p(found[:, 2])
+        return found
+
+
 class _Distances:
     """Bytes that each word saves with the toxic dictionary over the ordinary one."""
 
     def __init__(self, toxic: Counter, ordinary: Counter):
-        self.toxic, self.ordinary, self.known = _compressor(toxic), _compressor(ordinary), {}
+        self.toxic, self.ordinary, self.known = _compressor(_common(toxic)), _compressor(_common(ordinary)), {}
 
     def of(self, words: list[str]) -> np.ndarray:
         if len(self.known) > _CACHED:
@@ -99,6 +139,9 @@ class ToxicityModel:
     toxic: Counter
     ordinary: Counter
     weights: np.ndarray
+    toxic_text: bytes
+    ordinary_text: bytes
+    passage_weights: np.ndarray
 
 
 @dataclass
@@ -146,15 +189,18 @@ def fit_toxicity(examples: list[tuple[str, int]]) -> ToxicityModel:
     all texts. With no labels, all texts score 0.5."""
     examples = sorted(dict(examples).items())
     halves = [examples[::2], examples[1::2]]
-    toxic, ordinary = ([_Counts.of([text for text, own in half if own == label]) for half in halves] for label in (1, 0))
+    texts = {label: [[text for text, own in half if own == label] for half in halves] for label in (1, 0)}
+    toxic, ordinary = ([_Counts.of(half) for half in texts[label]] for label in (1, 0))
     evidence = []
     for half, other in ((0, 1), (1, 0)):
         distances = _Distances(*_vocabularies(toxic[other], ordinary[other]))
         savings = [distances.of(_words(text)) for text, _ in halves[half]]
         text = np.repeat(np.arange(len(savings)), [len(s) for s in savings])
-        evidence.append(_evidence(np.concatenate([*savings, np.zeros(0, np.int64)]), text, len(savings)))
+        passages = _Passages(_running(texts[1][other]), _running(texts[0][other])).of(" ".join(_words(text)).encode() for text, _ in halves[half])
+        evidence.append(np.hstack([_evidence(np.concatenate([*savings, np.zeros(0, np.int64)]), text, len(savings)), passages]))
     answers = np.array([label for half in halves for _, label in half], float)
-    return ToxicityModel(*_vocabularies(toxic[0] + toxic[1], ordinary[0] + ordinary[1]), _logistic(np.concatenate(evidence), answers))
+    weights = _logistic(np.concatenate(evidence), answers)
+    return ToxicityModel(*_vocabularies(toxic[0] + toxic[1], ordinary[0] + ordinary[1]), weights[:-3], _running(texts[1][0] + texts[1][1]), _running(texts[0][0] + texts[0][1]), weights[-3:])
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> list[tuple[str, int]]:
@@ -174,7 +220,7 @@ def score_toxicity(texts, model: ToxicityModel):
     Null and empty texts get the score of a text without evidence."""
 
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        distances = _Distances(model.toxic, model.ordinary)
+        distances, passages = _Distances(model.toxic, model.ordinary), _Passages(model.toxic_text, model.ordinary_text)
         for batch in batches:
             column, parts = text_column(batch), []
             for at, end in text_slices(column):
@@ -183,7 +229,8 @@ def score_toxicity(texts, model: ToxicityModel):
                 savings = distances.of(coded.dictionary.to_pylist())
                 text = np.repeat(np.arange(end - at), pc.list_value_length(words).to_numpy())
                 x = _evidence(savings[coded.indices.to_numpy()] if len(text) else np.zeros(0, np.int64), text, end - at)
-                parts.append(1 / (1 + np.exp(-np.clip(x @ model.weights, -30, 30))))
+                running = pc.binary_join(words, " ").cast(pa.binary()).to_pylist()
+                parts.append(1 / (1 + np.exp(-np.clip(x @ model.weights + passages.of(running) @ model.passage_weights, -30, 30))))
             yield pa.array(np.concatenate([*parts, np.zeros(0)]))
 
     return F.arrow_udf(scores, "double")(texts)
