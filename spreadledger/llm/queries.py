@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spreadledger import workspace
+from spreadledger.llm.collocations import collocations
 from spreadledger.llm.decontamination import benchmark_passages
+from spreadledger.llm.filter_audit import audit_filters
 from spreadledger.llm.language import identify_language, learn_languages
 from spreadledger.llm.licenses import scan_licenses
 from spreadledger.llm.line_dedup import remove_repeated_lines
@@ -105,3 +107,13 @@ def toxicity(spark: SparkSession, root: str) -> DataFrame:
     model = fit_toxicity(labelled_sample(documents, labels.where(~held_out)))
     scored = documents.select("doc_id", held_out.alias("held_out"), score_toxicity(F.col("text").cast("string"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def filter_effects(spark: SparkSession, root: str) -> DataFrame:
+    """What each quality filter removes from every source, in every order of filters."""
+    return audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+
+
+def phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return collocations(read_table(spark, root, "documents"))

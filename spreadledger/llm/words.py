@@ -18,6 +18,9 @@ _BYTES = np.arange(256)
 _LETTER = ((_BYTES >= 48) & (_BYTES <= 57)) | ((_BYTES >= 65) & (_BYTES <= 90)) | ((_BYTES >= 97) & (_BYTES <= 122)) | (_BYTES >= 128)
 _FOLDED = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint64) + np.uint64(1)
 
+#: Other words: runs of anything but blanks and line breaks, in the case they have.
+BETWEEN_BLANKS = (_BYTES != 32) & ((_BYTES < 9) | (_BYTES > 13)), _BYTES.astype(np.uint64) + np.uint64(1)
+
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BLOCK = 1 << 19
@@ -59,16 +62,18 @@ def text_column(column: pa.Array) -> pa.Array:
     return column.cast(pa.string()).fill_null("") if column.null_count or column.type != pa.string() else column
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, words: tuple[np.ndarray, np.ndarray] = (_LETTER, _FOLDED)) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of a string column, and where each text's words
-    begin in it (one entry more than there are texts)."""
+    begin in it (one entry more than there are texts). ``words`` says for every
+    byte whether it belongs to words and what it counts as."""
+    letter, folded = words
     offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
     if offsets[-1] == offsets[0]:
         return np.zeros(0, np.uint64), np.zeros(len(column) + 1, np.int64)
     data = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _LETTER[data]
+    inside[1:-1] = letter[data]
     cuts = np.zeros(len(data) + 1, bool)
     cuts[offsets] = True
     starts = np.flatnonzero(inside[1:-1] & (~inside[:-2] | cuts[:-1]))
@@ -83,7 +88,7 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             size = max(length, _BLOCK) + 1
             powers, inverses = _powers(_BASE, size), _powers(_INVERSE, size)
         sums = np.zeros(length + 1, np.uint64)
-        np.cumsum(_FOLDED[data[first : first + length]] * powers[:length], out=sums[1:])
+        np.cumsum(folded[data[first : first + length]] * powers[:length], out=sums[1:])
         s, e = starts[at:last] - first, ends[at:last] - first
         hashes[at:last] = (sums[e] - sums[s]) * inverses[s]
         at = last
