@@ -21,6 +21,7 @@ from spreadledger.llm.line_dedup import remove_repeated_lines
 from spreadledger.llm.near_duplicates import near_duplicate_classes
 from spreadledger.llm.neighbours import nearest_neighbours
 from spreadledger.llm.packing import pack, tokenized_pieces
+from spreadledger.llm.quality import learn_quality, score_quality
 from spreadledger.llm.secrets import find_secrets
 from spreadledger.llm.toxicity import fit_toxicity, labelled_sample, score_toxicity
 from spreadledger.llm.warc import read_archives, write_archives
@@ -32,6 +33,9 @@ TOKENIZER = "word_bpe_49k.json"
 #: Documents score at least this to count as toxic.
 TOXIC_SCORE = 0.3
 
+#: Documents score at least this to count as good.
+GOOD_SCORE = 0.3
+
 
 def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
@@ -117,3 +121,12 @@ def filter_effects(spark: SparkSession, root: str) -> DataFrame:
 def phrases(spark: SparkSession, root: str) -> DataFrame:
     """The strongest collocations of every language."""
     return collocations(read_table(spark, root, "documents"))
+
+
+def quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document, learned from four fifths of the labels."""
+    documents, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    held_out = _fold(5) == 0
+    model = learn_quality(documents, labels.where(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"), score_quality(F.col("text").cast("string"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_SCORE).cast("int"))
