@@ -35,7 +35,7 @@ _UNUSUAL = r"[^\n\x20-\x7e\x{a1}-\x{12f}\x{131}-\x{17f}\x{2010}-\x{2027}\x{20ac}
 # Byte-level vocabularies write a byte that is no printable Latin-1 character as one of the characters from 256 on.
 _UNPRINTABLE = [byte for byte in range(256) if not (33 <= byte <= 126 or 161 <= byte <= 172 or byte >= 174)]
 _BYTE_CHARACTERS = {byte: 256 + i for i, byte in enumerate(_UNPRINTABLE)}
-_CACHED = 1_000_000
+_CACHED = 250_000
 
 
 class _Encoder:
@@ -107,7 +107,7 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPAC
         encoder = _Encoder(tokenizer)
         for batch in batches:
             texts = text_column(batch.column(1))
-            for at, end in text_slices(texts):
+            for at, end in text_slices(texts, 2 << 20):
                 tokens, lengths = encoder.encode(texts.slice(at, end - at))
                 count = -(-lengths // capacity)
                 row = np.repeat(np.arange(end - at), count)
