@@ -25,7 +25,7 @@ from spreadledger.llm.storage import stored
 from spreadledger.llm.words import mixed, text_slices
 
 #: Bytes of text that are indexed together.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 
 #: Places of the filter that marks frequent words and pairs: 8 MB, however large the corpus.
 #: Where it fills up it lets rare phrases pass, which costs time but changes no result.
