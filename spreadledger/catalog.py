@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from spreadledger import workspace
+from spreadledger import storage, workspace
 from spreadledger.functions import placed_day
 from spreadledger.operators import ingestion, order_books as ob, questions as q, warehouse as wh
-from spreadledger.plans import landing, spread_report as sr, warehouse as wplan
+from spreadledger.plans import landing, questions, spread_report as sr, warehouse as wplan
 from spreadledger.schemas import (
     BOOK_RESPONSES,
     BOOK_SNAPSHOTS,
+    DIM_USERS,
     FCT_LOGINS_SUMMARY,
     FCT_TRANSACTIONS_SUMMARY,
     SPREAD_CHECK,
@@ -29,11 +30,12 @@ from spreadledger.schemas import (
 from spreadledger.sinks import replace_partitions, write_daily_partitions, write_table
 from spreadledger.sources import read_table, scan_landing, scan_partitions, stream_table
 from spreadledger.streaming import jobs as streams
+from spreadledger.versions import read_version
 
 DAY = "2023-06-15"
 MONTH_START, MONTH_END = "2023-06-01", "2023-06-30"
 CURRENCY = "mxn"
-REPLAY_HOURS = 4
+REPLAY_HOURS = 8
 WINDOW_START, WINDOW_END = "2024-06-01T00:00:00+00:00", "2024-06-01T00:10:00+00:00"
 REFRESH_START, REFRESH_END = "2024-05-31T00:00:00", "2024-06-02T00:00:00"
 
@@ -207,27 +209,23 @@ def refresh_spread_report(spark: SparkSession, root: str, start: str = REFRESH_S
     return sr.refresh_spread_report(_t(spark, root, "book_snapshots"), out, start, end).report
 
 
-def _in_arrival_order(spark: SparkSession, root: str, folder: str, hours: int = REPLAY_HOURS) -> DataFrame:
-    """``book_snapshots`` as a stream in the order of arrival, a few hours at a time.
+def _stream_report_into(spark: SparkSession, root: str, work: str, hours: int = REPLAY_HOURS) -> str:
+    """Publishes the report of ``book_snapshots`` as a stream that sees them in the order
+    of arrival, a few hours at a time, and stops and restarts in between.
 
-    A file stream takes files by age, so the table is written out again period by
-    period. Each micro-batch then holds one period, and the report's state only the
-    keys that are still within its lateness allowance."""
-    snapshots = _t(spark, root, "book_snapshots")
+    The table is written out once by period of arrival. Each period then appears in the
+    stream's folder in one step and is taken whole before the next, so that no file of it
+    can move the watermark past another. The report's state holds only the keys within its
+    lateness allowance."""
+    staged, arrivals, report_root = f"{work}/staged", f"{work}/arrivals", f"{work}/report"
     period = F.floor(F.unix_seconds("arrived_at") / (3600 * hours))
-    for row in snapshots.select(period.alias("period")).distinct().orderBy("period").toLocalIterator():
-        snapshots.where(period == row.period).hint("rebalance").write.mode("append").parquet(folder)
-    return spark.readStream.schema(BOOK_SNAPSHOTS).option("maxFilesPerTrigger", 1).parquet(folder)
-
-
-def _stream_report_into(spark: SparkSession, root: str, work: str) -> str:
-    snapshots = _in_arrival_order(spark, root, f"{work}/arrivals")
-    report_root = f"{work}/report"
-    query = streams.stream_spread_report(snapshots, report_root, f"{work}/report-checkpoint")
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    snapshots = _t(spark, root, "book_snapshots").withColumn("period", period)
+    snapshots.hint("rebalance", "period").write.partitionBy("period").parquet(staged)
+    periods = [name for name in storage.names(spark, staged) if name.startswith("period=")]
+    for name in sorted(periods, key=lambda name: int(name.split("=")[1])):
+        storage.move(spark, f"{staged}/{name}", f"{arrivals}/{name}")
+        landed = spark.readStream.schema(BOOK_SNAPSHOTS).parquet(arrivals).drop("period")
+        streams.stream_spread_report(landed, report_root, f"{work}/report-checkpoint", available_now=True).awaitTermination()
     return report_root
 
 
@@ -378,9 +376,32 @@ def upsert_dim_users(spark: SparkSession, root: str) -> DataFrame:
     return dim
 
 
+def publish_warehouse(spark: SparkSession, root: str, first_until: str = "2023-06-30") -> DataFrame:
+    """Publishes the warehouse of the days up to ``first_until`` and then of all days, each as
+    one version, and returns the dimension of both."""
+    out = workspace.run_folder(spark, "published-warehouse")
+    exports = {name: _t(spark, root, name) for name in ("deposits", "withdrawals", "app_events", "user_ids")}
+    numbers = [wplan.publish_warehouse(spark, exports, out, last) for last in (first_until, None)]
+    versions = [read_version(spark, out, "dim_users", DIM_USERS, n).select(F.lit(n).alias("version"), "*") for n in numbers]
+    return versions[0].union(versions[1])
+
+
 # ---------------------------------------------------------------- questions
 
 
+def answer_business_questions(
+    spark: SparkSession, root: str, day: str = DAY, currency: str = CURRENCY, first: str = MONTH_START, last: str = MONTH_END
+) -> DataFrame:
+    """Stores the warehouse, registers its tables by name and answers all eight questions in SQL."""
+    out = workspace.run_folder(spark, "question-warehouse")
+    layout = wplan.WarehouseLayout(out)
+    replace_partitions(_tx_fact(spark, root), layout.fct_transactions_summary, ["date"])
+    replace_partitions(_login_fact(spark, root), layout.fct_logins_summary, ["date"])
+    wplan.rebuild_dim_users(spark, _t(spark, root, "user_ids"), out)
+    questions.register_warehouse(spark, out)
+    return questions.answer_questions(spark, most_active_user(spark, root), day, currency, first, last)
+
+
 def active_users(spark: SparkSession, root: str, day: str = DAY) -> DataFrame:
     """Distinct users with a transaction of any status on a day."""
     return q.active_users(_tx_fact(spark, root), day)

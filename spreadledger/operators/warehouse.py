@@ -181,7 +181,7 @@ def _latest_by_user(tx_fact: DataFrame, login_fact: DataFrame, logins_only: bool
     )
 
 
-def _listed_with(latest: DataFrame, user_ids: DataFrame) -> DataFrame:
+def listed_with(latest: DataFrame, user_ids: DataFrame) -> DataFrame:
     """One row per listing of a user with their latest days.
 
     Listings are counted per id and task first, joined once and repeated after,
@@ -197,7 +197,7 @@ def dim_users(user_ids: DataFrame, tx_fact: DataFrame, login_fact: DataFrame, lo
     kept) with their latest completed deposit, completed withdrawal and login
     days, matched on exact equality. Users found only in the facts get no row.
     """
-    return _listed_with(_latest_by_user(tx_fact, login_fact, logins_only), user_ids)
+    return listed_with(_latest_by_user(tx_fact, login_fact, logins_only), user_ids)
 
 
 def latest_activity(
@@ -235,7 +235,7 @@ def dim_users_from_exports(
 ) -> DataFrame:
     """:func:`dim_users` computed from the exports without building the facts:
     one aggregation shuffle plus the join of the user list."""
-    return _listed_with(latest_activity(deposits, withdrawals, app_events, logins_only), user_ids)
+    return listed_with(latest_activity(deposits, withdrawals, app_events, logins_only), user_ids)
 
 
 def empty_dim_users(user_ids: DataFrame) -> DataFrame:

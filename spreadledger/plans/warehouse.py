@@ -35,6 +35,7 @@ from spreadledger.schemas import (
 )
 from spreadledger.sinks import write_daily_partitions, write_table
 from spreadledger.sources import scan_partitions
+from spreadledger.versions import current_version, publish, read_version
 
 RAW_TABLES = {"deposits": DEPOSITS, "withdrawals": WITHDRAWALS, "app_events": APP_EVENTS}
 
@@ -73,7 +74,7 @@ class WarehouseLayout:
         return f"{self.root}/dim_users_merged_days"
 
 
-def _run_together(writes: list[Callable[[], object]]) -> None:
+def run_together(writes: list[Callable[[], object]]) -> None:
     """Submits independent table writes as concurrent Spark jobs, so that small
     writes do not leave executors idle; the first failure is raised."""
     with ThreadPoolExecutor(max_workers=len(writes)) as pool:
@@ -106,7 +107,7 @@ def refresh_warehouse(
     layout = WarehouseLayout(root.rstrip("/"))
     first, last = dt.date.fromisoformat(str(first)), dt.date.fromisoformat(str(last))
 
-    _run_together(
+    run_together(
         [lambda name=name: write_daily_partitions(with_day(exports[name]), layout.raw(name), first, last) for name in RAW_TABLES]
         + [lambda: write_table(exports["user_ids"].select("user_id"), layout.user_ids)]
     )
@@ -115,7 +116,7 @@ def refresh_warehouse(
         return scan_partitions(spark, layout.raw(name), _raw_schema(name), start=first, end=last)
 
     transactions = union_transactions(stored("deposits").drop("date"), stored("withdrawals").drop("date"))
-    _run_together(
+    run_together(
         [
             lambda: write_daily_partitions(summarise_transactions(transactions), layout.fct_transactions_summary, first, last),
             lambda: write_daily_partitions(
@@ -126,22 +127,33 @@ def refresh_warehouse(
 
     if not rebuild_dimension:
         return None
+    return rebuild_dim_users(spark, scan_partitions(spark, layout.user_ids, USER_IDS), root)
+
+
+def rebuild_dim_users(spark: SparkSession, user_ids: DataFrame, root: str) -> DataFrame:
+    """Builds the dimension of ``user_ids`` from every stored fact day, makes it current and returns it."""
+    layout = WarehouseLayout(root.rstrip("/"))
     dim = dim_users(
-        scan_partitions(spark, layout.user_ids, USER_IDS),
+        user_ids,
         scan_partitions(spark, layout.fct_transactions_summary, FCT_TRANSACTIONS_SUMMARY),
         scan_partitions(spark, layout.fct_logins_summary, FCT_LOGINS_SUMMARY),
     )
-    write_table(dim, layout.dim_users)
-    return scan_partitions(spark, layout.dim_users, DIM_USERS)
+    publish(spark, layout.dim_users, {"dim_users": dim})
+    return stored_dim_users(spark, root)
+
+
+def stored_dim_users(spark: SparkSession, root: str) -> DataFrame:
+    """The current version of the stored dimension; no rows where there is none."""
+    return read_version(spark, WarehouseLayout(root.rstrip("/")).dim_users, "dim_users", DIM_USERS)
 
 
 def start_dim_users(spark: SparkSession, user_ids: DataFrame, root: str) -> DataFrame:
     """Stores the dimension with every listed user and no dates yet, and an
     empty record of merged days."""
     layout = WarehouseLayout(root.rstrip("/"))
-    write_table(empty_dim_users(user_ids), layout.dim_users)
     write_table(spark.createDataFrame([], MERGED_DAYS), layout.merged_days)
-    return scan_partitions(spark, layout.dim_users, DIM_USERS)
+    publish(spark, layout.dim_users, {"dim_users": empty_dim_users(user_ids)})
+    return stored_dim_users(spark, root)
 
 
 def store_daily_activity(
@@ -160,21 +172,18 @@ def upsert_dim_users(spark: SparkSession, root: str, day: dt.date | str, activit
 
     The day's contribution comes from ``activity`` (by default the stored
     daily activity, see :func:`store_daily_activity`); only that day's
-    partition is read, never the history. The merged table is checkpointed to
-    the shared checkpoint folder first, cutting its lineage from the files it
-    replaces, then written over the stored dimension.
+    partition is read, never the history. The merged table is stored as a new
+    version, so a stop midway leaves the dimension as it was.
     """
     layout = WarehouseLayout(root.rstrip("/"))
     day = dt.date.fromisoformat(str(day))
     if activity is None:
         activity = scan_partitions(spark, layout.daily_activity, DAILY_USER_ACTIVITY)
     of_day = activity.where(F.col("date") == F.lit(day)).drop("date")
-    current = scan_partitions(spark, layout.dim_users, DIM_USERS)
-    merged = merge_activity_into_dim(current, of_day).checkpoint(eager=True)
-    write_table(merged, layout.dim_users)
+    publish(spark, layout.dim_users, {"dim_users": merge_activity_into_dim(stored_dim_users(spark, root), of_day)})
     record = spark.range(1).select(F.lit(day).alias("date"), F.current_timestamp().alias("merged_at"))
     record.write.mode("append").parquet(layout.merged_days)
-    return scan_partitions(spark, layout.dim_users, DIM_USERS)
+    return stored_dim_users(spark, root)
 
 
 def merge_stored_day(spark: SparkSession, root: str, day: dt.date | str) -> DataFrame:
@@ -183,7 +192,7 @@ def merge_stored_day(spark: SparkSession, root: str, day: dt.date | str) -> Data
     if there is none yet, stores the day's activity from the stored facts of
     that day only, and merges it."""
     layout = WarehouseLayout(root.rstrip("/"))
-    if not table_exists(spark, layout.dim_users):
+    if current_version(spark, layout.dim_users) is None:
         start_dim_users(spark, scan_partitions(spark, layout.user_ids, USER_IDS), root)
     tx = scan_partitions(spark, layout.fct_transactions_summary, FCT_TRANSACTIONS_SUMMARY, start=day, end=day)
     logins = scan_partitions(spark, layout.fct_logins_summary, FCT_LOGINS_SUMMARY, start=day, end=day)
@@ -191,11 +200,18 @@ def merge_stored_day(spark: SparkSession, root: str, day: dt.date | str) -> Data
     return upsert_dim_users(spark, root, day)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a stored table exists at ``path`` (a cheap listing, no data read)."""
-    return bool(scan_partitions(spark, path, DIM_USERS).inputFiles())
-
-
 def merged_days(spark: SparkSession, root: str) -> DataFrame:
     """The days merged into the stored dimension, with when they were merged."""
     return scan_partitions(spark, WarehouseLayout(root.rstrip("/")).merged_days, MERGED_DAYS)
+
+
+def publish_warehouse(spark: SparkSession, exports: dict[str, DataFrame], root: str, last: dt.date | str | None = None) -> int:
+    """Builds both facts and the dimension from the days up to ``last`` (all placed days
+    by default) and makes them current together, as one version; returns its number."""
+    facts = {
+        "fct_transactions_summary": summarise_transactions(union_transactions(exports["deposits"], exports["withdrawals"])),
+        "fct_logins_summary": fct_logins_summary(exports["app_events"]),
+    }
+    if last is not None:
+        facts = {name: fact.where(F.col("date") <= F.lit(dt.date.fromisoformat(str(last)))) for name, fact in facts.items()}
+    return publish(spark, root, {**facts, "dim_users": dim_users(exports["user_ids"], *facts.values())})

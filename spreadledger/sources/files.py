@@ -222,7 +222,7 @@ def scan_partitions(
     try:
         reader = spark.read.schema(schema).format(fmt)
         if fmt == "csv":
-            reader = reader.option("header", True).option("escape", '"').option("nullValue", _CSV_NULL_MARK)
+            reader = reader.option("header", True).option("multiLine", True).option("escape", '"').option("nullValue", _CSV_NULL_MARK)
         frame = reader.load(root)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):

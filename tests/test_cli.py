@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from spreadledger.plans.warehouse import stored_dim_users
 from spreadledger.__main__ import main
 from spreadledger.operators.order_books import unwrap_responses
 
@@ -26,8 +27,8 @@ def test_warehouse_and_merge_commands_agree(spark, sf_dir, scratch):
                        "--skip-dimension"], spark)
         assert stored["dim_users"] is None
         main(["merge-day", "--warehouse", merged, "--day", day], spark)
-    a = spark.read.parquet(os.path.join(house, "dim_users"))
-    b = spark.read.parquet(os.path.join(merged, "dim_users"))
+    a = stored_dim_users(spark, house)
+    b = stored_dim_users(spark, merged)
     assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
     assert a.where("latest_deposit_ts IS NOT NULL").count() > 0
 

@@ -132,3 +132,17 @@ def test_state_partitions_apply_to_the_stream_only(spark, scratch):
         metadata = json.loads(fh.read().split("\n")[1])
     assert metadata["conf"]["spark.sql.shuffle.partitions"] == "3"
     assert spark.read.schema(SPREAD_REPORT_SLOTS).parquet(out).count() == 2
+
+
+def test_replay_loses_no_row_where_a_period_fills_several_files(spark, scratch):
+    from spreadledger import catalog
+
+    start = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+    times = [start + dt.timedelta(minutes=20 * i) for i in range(60)]
+    rows = [{"asks": [], "bids": [], "updated_at": t.isoformat(), "sequence": str(i), "arrived_at": t} for i, t in enumerate(times)]
+    spark.createDataFrame(rows, BOOK_SNAPSHOTS).write.parquet(f"{scratch}/book_snapshots.parquet")
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 4)
+    try:
+        assert catalog.stream_spread_report(spark, scratch).count() == len(times)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
