@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from spreadledger.llm.words import mixed, text_column, text_slices
 
 DIMENSIONS = 1024
-_CACHED = 60_000
+# Vectors of trigrams that are kept, and most that are added at once; each takes 4 KB.
+_CACHED = 30_000
+_AT_ONCE = 8192
 
 
 def _letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -146,14 +148,19 @@ def identify_language(texts, learned: LanguageProfiles):
                 codes, text = _trigrams(texts.slice(at, end - at).to_pylist())
                 distinct, which = np.unique(codes, return_inverse=True)
                 pairs, n = np.unique(text * len(distinct) + which, return_counts=True)
-                rows = vectors.rows_of(distinct)
+                rows = vectors.rows_of(distinct) if len(distinct) <= _CACHED else None
                 ends = np.searchsorted(pairs, np.arange(end - at + 1) * max(len(distinct), 1))
                 for low, high in zip(ends[:-1].tolist(), ends[1:].tolist()):
                     if low == high or not learned.languages:
                         names.append("und")
                         scores.append(0.0)
                         continue
-                    bundle = n[low:high].astype(np.float32) @ vectors.table[rows[pairs[low:high] % len(distinct)]]
+                    own, times = pairs[low:high] % len(distinct), n[low:high].astype(np.float32)
+                    bundle = np.zeros(DIMENSIONS, np.float32)
+                    for at_once in range(0, len(own), _AT_ONCE):
+                        some = own[at_once : at_once + _AT_ONCE]
+                        chosen = vectors.rows_of(distinct[some]) if rows is None else rows[some]
+                        bundle += times[at_once : at_once + _AT_ONCE] @ vectors.table[chosen]
                     cosines = profiles @ bundle / max(float(np.linalg.norm(bundle)), 1e-9)
                     weights = np.exp(20 * (cosines - cosines.max()))
                     names.append(learned.languages[int(cosines.argmax())])
