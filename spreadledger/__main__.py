@@ -5,6 +5,9 @@
     python -m spreadledger refresh-warehouse --exports DIR --warehouse ROOT --first 2023-06-01 --last 2023-06-30
     python -m spreadledger refresh-warehouse --exports DIR --warehouse ROOT --first D --last D --skip-dimension
     python -m spreadledger merge-day --warehouse ROOT --day D
+    python -m spreadledger load-delivery --warehouse ROOT --name NAME --deposits ZIPS --withdrawals CSV --app-events CSV --user-ids CSV
+    python -m spreadledger compact-landing --landing ROOT
+    python -m spreadledger repair-spread-report --snapshots PATH --report ROOT
     python -m spreadledger land-replies --replies PATH --landing ROOT [--book btc_mxn --book usd_mxn]
 
 Inputs are Parquet unless noted: ``--snapshots`` may also be a landing tree of
@@ -22,9 +25,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from spreadledger.plans import landing
+from spreadledger.plans import deliveries, landing
 from spreadledger.plans import spread_report as sr
 from spreadledger.plans import warehouse as wplan
+from spreadledger.plans.compaction import compact_landing_zone
+from spreadledger.plans.repair import repair_spread_report
 from spreadledger.sources import read_table, scan_order_books
 
 EXPORT_NAMES = ("deposits", "withdrawals", "app_events", "user_ids")
@@ -55,6 +60,19 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--warehouse", required=True)
     merge.add_argument("--day", required=True)
 
+    load = jobs.add_parser("load-delivery", help="load one delivery of CSV exports, deposits inside zip archives")
+    for option in ("warehouse", "name", "deposits", "withdrawals", "app-events", "user-ids"):
+        load.add_argument(f"--{option}", required=True)
+
+    compact = jobs.add_parser("compact-landing", help="merge the small files of landing hours that have ended")
+    compact.add_argument("--landing", required=True)
+    compact.add_argument("--target-mb", type=int, default=128)
+
+    repair = jobs.add_parser("repair-spread-report", help="rebuild stored slots that lack landed snapshots")
+    repair.add_argument("--snapshots", required=True)
+    repair.add_argument("--report", required=True)
+    repair.add_argument("--threshold", type=float, default=1.0)
+
     land = jobs.add_parser("land-replies", help="land successful order-book replies as NDJSON by capture hour")
     land.add_argument("--replies", required=True)
     land.add_argument("--landing", required=True)
@@ -90,6 +108,15 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
     elif args.job == "merge-day":
         dim = wplan.merge_stored_day(spark, args.warehouse, args.day)
         summary = {"job": args.job, "day": args.day, "dim_users": dim.count()}
+    elif args.job == "load-delivery":
+        delivery = deliveries.Delivery(args.name, args.deposits, args.withdrawals, args.app_events, args.user_ids)
+        summary = {"job": args.job, "delivery": args.name, "loaded": deliveries.load_delivery(spark, args.warehouse, delivery)}
+    elif args.job == "compact-landing":
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        summary = {"job": args.job, "merged_hours": len(compact_landing_zone(spark, args.landing, now, args.target_mb << 20))}
+    elif args.job == "repair-spread-report":
+        repaired = repair_spread_report(spark.read.parquet(args.snapshots), args.report, args.threshold)
+        summary = {"job": args.job, "repaired_slots": repaired.count()}
     else:
         replies = spark.read.parquet(args.replies)
         books = tuple(args.books) if args.books else landing.DEFAULT_BOOKS

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 
-from spreadledger.plans.warehouse import stored_dim_users
 from spreadledger.__main__ import main
 from spreadledger.operators.order_books import unwrap_responses
+from spreadledger.plans.warehouse import stored_dim_users
 
 
 def test_refresh_spread_report_command(spark, sf_dir, scratch):
@@ -47,3 +47,14 @@ def test_land_replies_for_chosen_books(spark, sf_dir, scratch):
     )
     replies = spark.read.parquet(f"{sf_dir}/book_responses.parquet")
     assert summary["landed_total"] == unwrap_responses(replies, ["eth_mxn", "xrp_mxn"]).count()
+
+
+def test_compact_and_repair_commands(spark, sf_dir, scratch):
+    landing, report, snapshots = os.path.join(scratch, "l"), os.path.join(scratch, "r"), f"{sf_dir}/book_snapshots.parquet"
+    for book in ("btc_mxn", "btc_mxn"):
+        main(["land-replies", "--replies", f"{sf_dir}/book_responses.parquet", "--landing", landing, "--book", book], spark)
+    assert main(["compact-landing", "--landing", landing], spark)["merged_hours"] > 0
+    assert main(["compact-landing", "--landing", landing], spark)["merged_hours"] == 0
+    main(["refresh-spread-report", "--snapshots", snapshots, "--report", report, "--start", "2024-06-01T00:00", "--end", "2024-06-02T00:00"], spark)
+    assert main(["repair-spread-report", "--snapshots", snapshots, "--report", report], spark)["repaired_slots"] > 0
+    assert main(["repair-spread-report", "--snapshots", snapshots, "--report", report], spark)["repaired_slots"] == 0
