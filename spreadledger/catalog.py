@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from spreadledger import storage, workspace
 from spreadledger.functions import placed_day
 from spreadledger.operators import ingestion, order_books as ob, questions as q, warehouse as wh
-from spreadledger.plans import landing, questions, spread_report as sr, warehouse as wplan
+from spreadledger.plans import landing, questions, running_totals, spread_report as sr, user_history, warehouse as wplan
 from spreadledger.schemas import (
     BOOK_RESPONSES,
     BOOK_SNAPSHOTS,
@@ -183,6 +183,11 @@ def wide_spread_episodes(spark: SparkSession, root: str, threshold: float = ob.D
     return ob.wide_spread_episodes(spread_report(spark, root), threshold)
 
 
+def time_weighted_spread(spark: SparkSession, root: str, threshold: float = ob.DEFAULT_THRESHOLD) -> DataFrame:
+    """Spread averaged over time, and time above the threshold, per book and slot."""
+    return ob.time_weighted_spread(spread_report(spark, root), threshold)
+
+
 def approx_spread_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 95th-percentile spread per book and day."""
     return ob.approx_spread_quantiles(spread_report_slots(spark, root))
@@ -236,6 +241,21 @@ def stream_spread_report(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(SPREAD_REPORT_SLOTS).parquet(report_root).select(*SPREAD_REPORT_SLOTS.fieldNames())
 
 
+def stream_spread_report_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Streams the report, then tells how long after each slot its last row was published."""
+    report_root = _stream_report_into(spark, root, workspace.run_folder(spark, "stream-lag"))
+    keys = spark.read.schema("orderbook_timestamp timestamp, sequence string").parquet(report_root)
+    return streams.publishing_lag(keys, _t(spark, root, "book_snapshots"))
+
+
+def stream_latest_books(spark: SparkSession, root: str) -> DataFrame:
+    """Keeps a board of each book's newest prices over the snapshot stream; returns the final board."""
+    work = workspace.run_folder(spark, "latest-books")
+    snapshots = stream_table(spark, root, "book_snapshots", BOOK_SNAPSHOTS)
+    streams.stream_latest_books(snapshots, f"{work}/board", f"{work}/checkpoint", available_now=True).awaitTermination()
+    return spark.read.parquet(f"{work}/board")
+
+
 def stream_spread_alerts(spark: SparkSession, root: str, threshold: float = ob.DEFAULT_THRESHOLD) -> DataFrame:
     """Streams the report, then alerts once on each published row above the threshold."""
     work = workspace.run_folder(spark, "stream-alerts")
@@ -386,6 +406,22 @@ def publish_warehouse(spark: SparkSession, root: str, first_until: str = "2023-0
     return versions[0].union(versions[1])
 
 
+def extend_running_deposits(spark: SparkSession, root: str, late_first: str = "2023-03-01", late_last: str = "2023-03-31") -> DataFrame:
+    """Keeps running deposit counts over three runs: the days before a late stretch, those
+    after it, then the stretch itself, which corrects the days after it."""
+    out, fact, day = workspace.run_folder(spark, "running-deposits"), _tx_fact(spark, root), F.col("date")
+    for part in (day < late_first, day > late_last, day.between(late_first, late_last)):
+        running_totals.extend_running_deposits(spark, out, fact.where(part))
+    return running_totals.stored_running_deposits(spark, out)
+
+
+def user_activity_history(spark: SparkSession, root: str) -> DataFrame:
+    """Stores both facts as one history, bucketed by user, and reads it back."""
+    out = workspace.run_folder(spark, "user-history")
+    table = out.rsplit("/", 1)[1].replace("-", "_")
+    return user_history.store_user_history(_tx_fact(spark, root), _login_fact(spark, root), table, out)
+
+
 # ---------------------------------------------------------------- questions
 
 
@@ -491,6 +527,11 @@ def net_flow_by_day(spark: SparkSession, root: str) -> DataFrame:
     return q.net_flow_by_day(_tx_fact(spark, root))
 
 
+def flows_in_mxn_by_day(spark: SparkSession, root: str, price_day: str = "2024-06-01") -> DataFrame:
+    """Completed deposits and withdrawals per day in pesos, at the prices of one day."""
+    return q.valued_flows_by_day(_tx_fact(spark, root), ob.unit_prices(spread_report_slots(spark, root), price_day))
+
+
 def currency_counts_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Distinct currencies deposited and withdrawn per day."""
     return q.currency_counts_by_day(_tx_fact(spark, root))

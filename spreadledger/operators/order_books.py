@@ -347,3 +347,48 @@ def wide_spread_episodes(report: DataFrame, threshold: float = DEFAULT_THRESHOLD
         )
     )
     return runs.where(F.col("wide") & ~at_edge).select(*columns).union(joined.select(*columns))
+
+
+def time_weighted_spread(report: DataFrame, threshold: float = DEFAULT_THRESHOLD, hold_seconds: int = 300) -> DataFrame:
+    """Per book and slot: seconds covered by a spread, the spread averaged over that
+    time, and the seconds above the threshold.
+
+    A spread holds until the book's next snapshot, for ``hold_seconds`` at most (up to
+    one slot). The widest of several at one time counts. A snapshot without spread covers
+    nothing.
+
+    The next snapshot only matters within ``hold_seconds``. So each hour of a book is a
+    group of its own, and also gets the first snapshots of the hour after it.
+    """
+    hold, slot, hour = (seconds * 1_000_000 for seconds in (hold_seconds, 60 * SLOT_MINUTES, 3600))
+    moments = (
+        report.where("book IS NOT NULL AND orderbook_timestamp IS NOT NULL")
+        .groupBy("book", F.unix_micros("orderbook_timestamp").alias("at"))
+        .agg(F.max("spread").alias("spread"))
+    )
+    into_hour = F.pmod("at", F.lit(hour))
+    own = F.col("at") - into_hour
+    seen = moments.withColumn("hour", F.explode(F.when(into_hour <= hold, F.array(own, own - hour)).otherwise(F.array(own))))
+    following = F.lead("at").over(Window.partitionBy("book", "hour").orderBy("at"))
+    held = seen.withColumn("until", F.least(following, F.col("at") + hold)).where((F.col("hour") == own) & F.col("spread").isNotNull())
+    edge = F.col("at") - F.pmod("at", F.lit(slot)) + slot
+    parts = F.array(F.struct("at", F.least("until", edge).alias("until")), F.struct(edge.alias("at"), "until"))
+    covered = held.select("book", "spread", F.explode(parts).alias("part")).where("part.until > part.at")
+    seconds = (F.col("part.until") - F.col("part.at")) / 1_000_000
+    timed = covered.select("book", "spread", seconds.alias("seconds"), F.timestamp_micros("part.at").alias("orderbook_timestamp"))
+    return assign_report_slot(timed).groupBy("book", "report_date", "slot").agg(
+        F.sum("seconds").alias("covered_seconds"),
+        (F.sum(F.col("spread") * F.col("seconds")) / F.sum("seconds")).alias("avg_spread"),
+        F.sum(F.when(F.col("spread") > F.lit(threshold), F.col("seconds")).otherwise(0.0)).alias("wide_seconds"),
+    )
+
+
+def unit_prices(report_slots: DataFrame, day: dt.date | str, quote: str = "mxn") -> DataFrame:
+    """What one unit of a currency was worth in ``quote`` on a day: the mean price of the
+    book of both, midway between bid and ask. One row per currency, ``quote`` included."""
+    suffix = f"_{quote}"
+    traded = report_slots.where((F.col("report_date") == F.lit(dt.date.fromisoformat(str(day)))) & F.col("book").endswith(suffix))
+    currency = F.expr(f"left(book, length(book) - {len(suffix)})")
+    prices = traded.where("bid IS NOT NULL AND ask IS NOT NULL").groupBy(currency.alias("currency")).agg(F.avg((F.col("bid") + F.col("ask")) / 2).alias("price"))
+    itself = report_slots.sparkSession.createDataFrame([(quote, 1.0)], "currency string, price double")
+    return prices.where(F.col("currency") != quote).union(itself)

@@ -286,3 +286,17 @@ def duplicate_user_ids(user_ids: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("listings"))
         .where(F.col("listings") >= 2)
     )
+
+
+def valued_flows_by_day(tx_fact: DataFrame, prices: DataFrame) -> DataFrame:
+    """Completed deposits and withdrawals of each day at constant ``prices`` (``currency``,
+    ``price``), and how many had no price. Days are summed by currency before prices join."""
+    by_currency = tx_fact.groupBy("date", "currency").agg(
+        F.sum("deposit_amt").alias("deposited"), F.sum("withdrawal_amt").alias("withdrawn"), F.sum(F.col("deposit_tx") + F.col("withdrawal_tx")).alias("tx")
+    )
+    worth = lambda amount: F.coalesce(F.sum(F.col(amount) * F.col("price")), F.lit(0.0))
+    return by_currency.join(prices, "currency", "left").groupBy("date").agg(
+        worth("deposited").alias("deposited_mxn"),
+        worth("withdrawn").alias("withdrawn_mxn"),
+        F.sum(F.when(F.col("price").isNull(), F.col("tx")).otherwise(0)).alias("unpriced_tx"),
+    )

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,8 +20,9 @@ from spreadledger.functions import (
     iso_instant,
     spread_pct,
     utc_parts,
+    utc_slot_start,
 )
-from spreadledger.operators.order_books import DEFAULT_THRESHOLD, assign_report_slot, spread_threshold_check, unwrap_responses
+from spreadledger.operators.order_books import DEFAULT_THRESHOLD, SLOT_MINUTES, assign_report_slot, spread_threshold_check, unwrap_responses
 from spreadledger.plans.landing import DEFAULT_BOOKS
 from spreadledger.schemas import LANDING_PARTITIONS, REPORT_PARTITIONS, SPREAD_REPORT_SLOTS
 
@@ -86,7 +87,8 @@ def streaming_spread_rows(snapshots: DataFrame, lateness: str = LATENESS) -> Dat
     The watermark on the snapshot instant bounds the deduplication state: a key
     is forgotten once the watermark passes it, and any later copy of it is
     dropped as late, so no snapshot is ever published twice. Rows with a NULL
-    instant are left to the batch refresh.
+    instant are left to the batch refresh. ``sequence`` is published too: with the
+    instant it tells which snapshot a row comes from.
     """
     rows = snapshots.select(
         iso_instant("updated_at").alias("orderbook_timestamp"),
@@ -96,7 +98,7 @@ def streaming_spread_rows(snapshots: DataFrame, lateness: str = LATENESS) -> Dat
         best_ask("asks").alias("ask"),
     ).where(F.col("orderbook_timestamp").isNotNull())
     unique = rows.withWatermark("orderbook_timestamp", lateness).dropDuplicates(["orderbook_timestamp", "sequence"])
-    report = unique.select("orderbook_timestamp", "book", "bid", "ask", spread_pct("bid", "ask").alias("spread"))
+    report = unique.select("orderbook_timestamp", "book", "bid", "ask", spread_pct("bid", "ask").alias("spread"), "sequence")
     return assign_report_slot(report)
 
 
@@ -129,6 +131,57 @@ def stream_spread_report(
     return _start(snapshots.sparkSession, state_partitions, lambda: trigger.start(report_root))
 
 
+def publishing_lag(published: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per report slot, how many seconds after its end the last snapshot landed: of those
+    the stream published (``lag_seconds``, NULL without any) and of all
+    (``full_lag_seconds``). A snapshot lands with its first copy.
+
+    ``published`` is what :func:`stream_spread_report` wrote, ``sequence`` included.
+    """
+    landed = snapshots.select(iso_instant("updated_at").alias("orderbook_timestamp"), "sequence", "arrived_at", F.lit(False).alias("published"))
+    sent = published.select("orderbook_timestamp", "sequence", F.lit(None).cast("timestamp").alias("arrived_at"), F.lit(True).alias("published"))
+    first = landed.union(sent).where("orderbook_timestamp IS NOT NULL").groupBy("orderbook_timestamp", "sequence")
+    first = first.agg(F.min("arrived_at").alias("arrived_at"), F.bool_or("published").alias("published"))
+    slot_end = F.unix_seconds(utc_slot_start("orderbook_timestamp", SLOT_MINUTES)) + 60 * SLOT_MINUTES
+    lag = F.unix_micros("arrived_at") / 1_000_000 - slot_end
+    return assign_report_slot(first.withColumn("lag", lag)).groupBy(*REPORT_PARTITIONS).agg(
+        F.max(F.when(F.col("published"), F.col("lag"))).alias("lag_seconds"), F.max("lag").alias("full_lag_seconds")
+    )
+
+
+def stream_latest_books(
+    snapshots: DataFrame,
+    board_root: str,
+    checkpoint: str,
+    seconds: float | None = None,
+    available_now: bool = False,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Keeps a price board in ``board_root``: each book's newest snapshot and how many
+    seconds it is behind the newest of all. The board is replaced after each trigger.
+
+    The latest instant wins, then the greatest sequence number, then the first arrival, so
+    late and repeated snapshots change nothing. State is one row per book.
+    """
+    number = F.when(F.col("sequence").rlike(r"^[+-]?[0-9]+\z"), F.col("sequence").try_cast("decimal(38,0)"))
+    rows = snapshots.select(
+        iso_instant("updated_at").alias("orderbook_timestamp"), "sequence", number.alias("number"), (-F.unix_micros("arrived_at")).alias("earliness"),
+        first_bid_book("bids").alias("book"), best_bid("bids").alias("bid"), best_ask("asks").alias("ask"),
+    ).where("orderbook_timestamp IS NOT NULL AND book IS NOT NULL")
+    newest = F.max(F.struct("orderbook_timestamp", "number", "earliness", "sequence", "bid", "ask")).alias("newest")
+
+    def publish(batch: DataFrame, _batch_id: int) -> None:
+        board = batch.select("book", "newest.orderbook_timestamp", "newest.sequence", "newest.bid", "newest.ask")
+        at = F.unix_micros("orderbook_timestamp")
+        behind = (F.max(at).over(Window.partitionBy(F.lit(0))) - at) / 1_000_000  # one row a book
+        board = board.select("book", "orderbook_timestamp", "sequence", "bid", "ask", spread_pct("bid", "ask").alias("spread"), behind.alias("behind_seconds"))
+        board.coalesce(1).write.mode("overwrite").parquet(board_root)
+
+    writer = rows.groupBy("book").agg(newest).writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    trigger = _trigger(writer, seconds, available_now)
+    return _start(snapshots.sparkSession, state_partitions, trigger.start)
+
+
 def read_report_stream(spark, report_root: str) -> DataFrame:
     """The rows published under a report root, as a stream of new files."""
     return spark.readStream.schema(SPREAD_REPORT_SLOTS).parquet(report_root)

@@ -146,3 +146,29 @@ def test_replay_loses_no_row_where_a_period_fills_several_files(spark, scratch):
         assert catalog.stream_spread_report(spark, scratch).count() == len(times)
     finally:
         spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+
+
+def test_lag_counts_from_the_slot_end_to_the_first_landing_of_published_snapshots(spark, scratch):
+    source, out, ckpt = (os.path.join(scratch, p) for p in ("in", "report", "ckpt"))
+    # Snapshot 3 is repeated later; snapshot 4 lands behind the allowance and is never published.
+    parts = [[_snap(1, "1", 1.5), _snap(40, "2", 40.5)], [_snap(31, "3", 41), _snap(31, "3", 55), _snap(2, "4", 42), _snap(20, "5", 43)]]
+    for i, rows in enumerate(parts):
+        _write_part(source, i, rows, BOOK_SNAPSHOTS)
+        _run(jobs.stream_spread_report(spark.readStream.schema(BOOK_SNAPSHOTS).parquet(source), out, ckpt, available_now=True))
+    published = spark.read.schema("orderbook_timestamp timestamp, sequence string").parquet(out)
+    lags = jobs.publishing_lag(published, snapshots(spark, parts[0] + parts[1])).collect()
+    assert {row.slot: (row.lag_seconds, row.full_lag_seconds) for row in lags} == {
+        "0000": (-510.0, 1920.0), "0020": (None, 780.0), "0030": (60.0, 60.0), "0040": (-570.0, -570.0),
+    }
+
+
+def test_price_board_never_moves_back(spark, scratch):
+    source, out, ckpt = (os.path.join(scratch, p) for p in ("in", "board", "ckpt"))
+    other = snapshot(T0.isoformat(), "7", [None], ["5"], T0, book="eth_mxn")
+    parts = [[_snap(5, "9", 5), _snap(3, "50", 6), other], [_snap(5, "10", 9, ask="200"), _snap(5, "10", 8, ask="125"), _snap(5, "x", 4)], [_snap(1, "99", 60)]]
+    for i, rows in enumerate(parts):
+        _write_part(source, i, rows, BOOK_SNAPSHOTS)
+        _run(jobs.stream_latest_books(spark.readStream.schema(BOOK_SNAPSHOTS).parquet(source), out, ckpt, available_now=True))
+        board = {row.book: row for row in spark.read.parquet(out).collect()}
+        assert (board["btc_mxn"].sequence, board["btc_mxn"].spread) == (("10", 20.0) if i else ("9", 0.5 / 100.5 * 100))
+        assert (board["btc_mxn"].behind_seconds, board["eth_mxn"].behind_seconds, board["eth_mxn"].bid) == (0.0, 300.0, None)
