@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from array import array
 from collections import Counter, defaultdict
@@ -124,57 +125,96 @@ def tokenized_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPAC
     return texts.mapInArrow(pieces, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _best_pattern(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> dict[int, int]:
-    """The multiset of lengths worth most within ``capacity``, by dynamic
-    programming over the room used; gives the number of each index."""
-    worth, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
-    for room in range(int(lengths[0]), capacity + 1):
-        offers = worth[room - lengths[: fitting[room]]] + prices[: fitting[room]]
-        best = int(offers.argmax())
-        if offers[best] > worth[room - 1]:
-            worth[room], choice[room] = offers[best], best
-        else:
-            worth[room] = worth[room - 1]
-    pattern: dict[int, int] = defaultdict(int)
-    room = capacity
-    while room > 0:
-        if choice[room] < 0:
-            room -= 1
-        else:
-            pattern[int(choice[room])] += 1
-            room -= int(lengths[choice[room]])
+def _best_pattern(sizes: np.ndarray, prices: np.ndarray, counts: np.ndarray, capacity: int) -> np.ndarray:
+    """How many of each size to put together to be worth most within ``capacity``, by
+    dynamic programming over the room used. No more of a size than there are."""
+    bundles = []
+    for i, size in enumerate(sizes.tolist()):
+        left, n = min(capacity // size, int(counts[i])), 1
+        while left > 0:
+            bundles.append((i, min(n, left)))
+            left, n = left - n, 2 * n
+    worth, taken = np.zeros(capacity + 1), np.zeros((len(bundles), capacity + 1), bool)
+    for row, (i, n) in zip(taken, bundles):
+        room = n * int(sizes[i])
+        offers = worth[:-room] + n * prices[i]
+        np.greater(offers, worth[room:], out=row[room:])
+        worth[room:] = np.maximum(offers, worth[room:])
+    pattern, room = np.zeros(len(sizes), np.int64), capacity
+    for row, (i, n) in zip(taken[::-1], bundles[::-1]):
+        if row[room]:
+            pattern[i] += n
+            room -= n * int(sizes[i])
     return pattern
 
 
-def _fractional(lengths: np.ndarray, counts: np.ndarray, capacity: int, steps: int = 100) -> list[tuple[dict[int, int], float]]:
+def _configurations(sizes: np.ndarray, counts: np.ndarray, capacity: int, rate: float = 20, step: float = 0.05) -> list[tuple[np.ndarray, float]]:
     """Patterns and how often to use each, from the configuration program by
-    multiplicative weights: the price of a length falls as patterns cover it,
-    and each step takes the pattern worth most at the present prices."""
-    cover, used = np.zeros(len(lengths)), []
-    for _ in range(steps):
-        behind = cover / counts
-        prices = lengths / capacity * np.exp(-6 * (behind - behind.min()))
-        pattern = _best_pattern(lengths, prices, capacity)
-        index = np.fromiter(pattern, np.int64)
-        times = np.fromiter(pattern.values(), np.int64)
-        share = max((counts[index] / times).min(), 1) / 2
-        cover[index] += times * share
-        used.append((pattern, share))
-        if (cover >= counts).all():
-            break
-    scale = min(1.0, (counts.sum() / cover.sum()))
-    return [(pattern, share * scale) for pattern, share in used]
-
-
-def _best_fit(pieces: dict[int, int], capacity: int) -> dict[tuple[tuple[int, int], ...], int]:
-    """Patterns and their numbers for pieces placed longest first, each into the
-    fullest sequence that still has room.
+    multiplicative weights: a size's price falls exponentially as patterns cover it, and
+    each step uses the pattern worth most at the present prices. Patterns that are worth
+    clearly less than the best at the average prices have no place in a good solution
+    and are left out."""
+    cover, average, used = np.zeros(len(sizes)), np.zeros(len(sizes)), Counter()
+    while (covered := cover / counts).min() < 1:
+        prices = np.exp(-rate * (covered - covered.min())) / counts
+        pattern = _best_pattern(sizes, prices, counts, capacity)
+        share = step * (counts[pattern > 0] / pattern[pattern > 0]).min()
+        cover += share * pattern
+        average += share * prices / (pattern @ prices)
+        used[tuple(pattern.tolist())] += share
+    average /= max(float(np.dot(pattern, average)) for pattern in used)
+    return [(np.array(pattern), share) for pattern, share in used.most_common() if np.dot(pattern, average) >= 0.8]
+
+
+def _classes(pieces: dict[int, int], most: int = 64) -> list[list[list[int]]]:
+    """The lengths with their numbers, longest first, in up to ``most`` classes of about
+    as many pieces each; a length is never split."""
+    ordered = sorted(pieces.items(), reverse=True)
+    total, seen, classes = sum(pieces.values()), 0, defaultdict(list)
+    for length, n in ordered:
+        classes[length if len(ordered) <= most else seen * most // total].append([length, n])
+        seen += n
+    return list(classes.values())
+
+
+def _filled(pattern: np.ndarray, times: int, classes: list[list[list[int]]]) -> Counter:
+    """``times`` sequences of a pattern of classes, filled with pieces that are taken from
+    the classes; equal sequences are counted together."""
+    places, filled = [i for i, n in enumerate(pattern.tolist()) for _ in range(n)], Counter()
+    while times:
+        wanted = Counter((i, classes[i][-1][0]) for i in places)
+        n = min([times, *[classes[i][-1][1] // each for (i, _), each in wanted.items()]])
+        if n:
+            filled[tuple((length, each) for (_, length), each in wanted.items())] += n
+            for (i, _), each in wanted.items():
+                classes[i][-1][1] -= n * each
+        else:  # The last pieces of a length share a sequence with the next length of their class.
+            n, lengths = 1, Counter()
+            for i in places:
+                lengths[classes[i][-1][0]] += 1
+                classes[i][-1][1] -= 1
+                if not classes[i][-1][1]:
+                    classes[i].pop()
+            filled[tuple(lengths.items())] += 1
+        times -= n
+        for i in set(places):
+            if classes[i] and not classes[i][-1][1]:
+                classes[i].pop()
+    return filled
+
+
+def _best_fit(pieces: dict[int, int], begun: Counter, capacity: int) -> dict[tuple[tuple[int, int], ...], int]:
+    """Patterns and their numbers for the sequences ``begun`` and pieces that are placed
+    longest first, each into the fullest sequence that still has room.
 
     Equal sequences are kept as one entry and filled together, so the cost depends
     on how many lengths there are and not on how many pieces."""
     rooms: dict[int, Counter] = defaultdict(Counter)
     free = 1 << capacity  # bit r is set when there are sequences with room r; empty ones never run out
+    for pattern, n in begun.items():
+        room = capacity - sum(length * each for length, each in pattern)
+        rooms[room][pattern] += n
+        free |= 1 << room
     for length in sorted(pieces, reverse=True):
         left = pieces[length]
         while left:
@@ -201,26 +241,33 @@ def packing_plan(histogram: dict[int, int], capacity: int = CAPACITY) -> list[tu
     """Patterns for all pieces of a length histogram: lists of (length, how many)
     and the number of sequences that use each.
 
-    The configuration program is solved for the histogram and its patterns are used
-    as often as whole pieces allow. What rounding leaves is placed by best fit. Where
-    best fit alone needs fewer sequences, as with very few lengths, its patterns are
-    returned. The cost depends on the capacity, not on the number of documents.
+    Pieces from a sixteenth of the capacity on are put in classes of similar length, and
+    the configuration program is solved for the classes, each taken as long as its longest
+    piece. Its patterns are used as often as whole pieces allow. Best fit then places what
+    rounding leaves, and the short pieces, in the room that is left. Sequences that are
+    still not quite full are taken apart and their pieces placed by best fit
+    alone. The cost depends on the capacity, not on the number of documents.
     """
     left = {length: n for length, n in histogram.items() if n}
-    plan: Counter = Counter()
-    if capacity in left:
-        plan[((capacity, 1),)] = left.pop(capacity)
-    if left:
-        lengths = np.array(sorted(left), np.int64)
-        for pattern, share in _fractional(lengths, np.array([left[x] for x in lengths.tolist()], float), capacity):
-            named = {int(lengths[i]): n for i, n in pattern.items()}
-            times = min(int(np.ceil(share)), min(left[x] // n for x, n in named.items()))
-            if times:
-                plan[tuple(sorted(named.items()))] += times
-                for x, n in named.items():
-                    left[x] -= n * times
-    plan.update(_best_fit({length: n for length, n in left.items() if n}, capacity))
-    plan = min(_best_fit({length: n for length, n in histogram.items() if n}, capacity), plan, key=lambda patterns: (sum(patterns.values()), patterns is not plan))
+    classes = _classes({length: n for length, n in left.items() if length >= capacity / 16})
+    begun: Counter = Counter()
+    if classes:
+        sizes = np.array([lengths[0][0] for lengths in classes], np.int64)
+        counts = np.array([sum(n for _, n in lengths) for lengths in classes], np.int64)
+        for pattern, share in _configurations(sizes, counts, capacity):
+            times = min(math.ceil(share), int((counts[pattern > 0] // pattern[pattern > 0]).min()))
+            counts -= times * pattern
+            begun.update(_filled(pattern, times, classes))
+        for pattern, times in begun.items():
+            for length, n in pattern:
+                left[length] -= n * times
+    plan = Counter(_best_fit({length: n for length, n in left.items() if n}, begun, capacity))
+    loose: Counter = Counter()
+    for pattern in [pattern for pattern in plan if sum(length * n for length, n in pattern) < capacity]:
+        times = plan.pop(pattern)
+        for length, n in pattern:
+            loose[length] += n * times
+    plan.update(_best_fit(loose, Counter(), capacity))
     return [(list(pattern), n) for pattern, n in plan.items()]
 
 
