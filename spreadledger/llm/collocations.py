@@ -6,8 +6,9 @@ word numbers, as in an FM-index). A phrase is an interval of places. Its extensi
 word to either side are smaller intervals, so all phrases up to a length are listed with
 their counts, without comparing texts. Counts of shards are then added up.
 
-A long phrase is never more frequent than any pair of words in it, and nearly all pairs
-are rare. So pairs are counted first, and longer phrases only over frequent pairs.
+Most phrases of a corpus are rare, and only frequent ones matter. So all phrases are
+counted first by a short hash, many in one row, and texts of phrases are written only
+where the count of the hash is high enough.
 """
 
 from __future__ import annotations
@@ -27,9 +28,18 @@ from spreadledger.llm.words import mixed, text_slices
 #: Bytes of text that are indexed together.
 SHARD_BYTES = 2 << 20
 
-#: Places of the filter that marks frequent words and pairs: 8 MB, however large the corpus.
+#: Phrases are counted by the first 34 bits of a hash: 10 choose a group, 24 a number in it.
+GROUP_BITS, NUMBER_BITS, COUNT_BITS = 10, 24, 8
+
+#: Hashes that a task counts before it passes them on.
+HELD_HASHES = 1 << 22
+
+#: Rows of phrases that a task adds up before it passes them on.
+HELD_PHRASES = 1 << 20
+
+#: Places of the filter that marks frequent phrases: 8 MB, however large the corpus.
 #: Where it fills up it lets rare phrases pass, which costs time but changes no result.
-FILTER_BITS = 1 << 26
+FILTER_BITS = 26
 
 _BYTES = np.arange(256)
 _BREAK = np.isin(_BYTES, list(b".,;:!?\n\x0b\x0c\r"))
@@ -71,9 +81,15 @@ class Shard:
         return np.concatenate([[np.uint64(0)], mixed(hashed(self.words) + mixed(hashed(self.languages))[self.language])])
 
 
-def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """A hash of two neighbouring words from the hashes of both."""
-    return mixed(first * np.uint64(0x9E3779B97F4A7C15) + second)
+def phrase_keys(words: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """For each length from one word to ``longest``, a hash of the phrase that begins at every
+    place of a sequence of word hashes; 0 where it would go on past a 0, which ends a piece."""
+    keys = words
+    for length in range(1, longest + 1):
+        yield keys
+        following = np.zeros_like(words)
+        following[: max(0, len(words) - length)] = words[length:]
+        keys = np.where((keys > 0) & (following > 0), mixed(keys * np.uint64(0x9E3779B97F4A7C15) + following), np.uint64(0))
 
 
 def phrase_intervals(places: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -136,41 +152,92 @@ def _shard(parts: list[pa.RecordBatch]) -> Shard:
     return Shard(*(pa.concat_arrays([part.column(k) for part in parts]) for k in (1, 0)))
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of words and of pairs with their counts in each shard."""
-    for shard in _shards(batches):
-        keys = shard.word_keys()
-        counts = np.bincount(shard.places, minlength=len(keys))
-        found = [(keys[1:], counts[1:])]
-        for _, place, count in phrase_intervals(shard.places, 2):
-            found.append((pair_keys(keys[shard.places[place]], keys[shard.places[place + 1]]), count))
-        for key, count in found:
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(count.astype(np.int64))], names=["key", "n"])
+def added_up(counts: np.ndarray) -> np.ndarray:
+    """One entry for each number, in order. An entry is a number followed by ``COUNT_BITS``
+    bits of its count; a higher count stays at the highest that fits. Sorts its argument."""
+    if not len(counts):
+        return counts
+    counts.sort()
+    highest = counts.dtype.type((1 << COUNT_BITS) - 1)
+    numbers = counts >> COUNT_BITS
+    starts = np.flatnonzero(np.append(True, numbers[1:] != numbers[:-1]))
+    sums = np.add.reduceat(counts & highest, starts, dtype=counts.dtype)
+    return numbers[starts] << COUNT_BITS | np.minimum(sums, highest)
+
+
+def _hash_counts(longest: int):
+    """Counts of the hashes of all words and phrases, one row for each group."""
+
+    def grouped(held: list[np.ndarray]) -> pa.RecordBatch:
+        counts = added_up(np.concatenate(held))
+        bounds = np.searchsorted(counts, np.arange((1 << GROUP_BITS) + 1, dtype=np.uint64) << np.uint64(NUMBER_BITS + COUNT_BITS))
+        groups = np.flatnonzero(np.diff(bounds))
+        offsets = (np.append(bounds[groups], len(counts)) * 4).astype(np.int32)
+        packed = pa.Array.from_buffers(pa.binary(), len(groups), [None, pa.py_buffer(offsets), pa.py_buffer(counts.astype(np.uint32))])
+        return pa.RecordBatch.from_arrays([pa.array(groups.astype(np.int32)), packed], names=["part", "counts"])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for shard in _shards(batches):
+            for keys in phrase_keys(shard.word_keys()[shard.places], longest):
+                held.append(keys[keys > 0] >> np.uint64(64 - GROUP_BITS - NUMBER_BITS) << np.uint64(COUNT_BITS) | np.uint64(1))
+                size += len(held[-1])
+                if size >= HELD_HASHES:
+                    yield grouped(held)
+                    held, size = [], 0
+        if size:
+            yield grouped(held)
+
+    return counted
+
+
+def _frequent_places(least: int):
+    """The part of the filter that belongs to one group of hashes."""
+    enough = min(least, (1 << COUNT_BITS) - 1)
+
+    def marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for part, counts in zip(*batch.columns):
+                held.append(np.frombuffer(counts.as_buffer(), np.uint32))
+                size += len(held[-1])
+                if size >= HELD_HASHES + 2 * len(held[0]):
+                    held = [added_up(np.concatenate(held))]
+                    size = len(held[0])
+        counts = added_up(np.concatenate(held))
+        frequent = counts[counts & np.uint32((1 << COUNT_BITS) - 1) >= enough]
+        marks = np.zeros(1 << (FILTER_BITS - GROUP_BITS), bool)
+        marks[frequent >> np.uint32(COUNT_BITS + GROUP_BITS + NUMBER_BITS - FILTER_BITS)] = True
+        yield pa.RecordBatch.from_arrays([pa.array([part.as_py()], pa.int32()), pa.array([np.packbits(marks).tobytes()])], names=["part", "marks"])
+
+    return marked
 
 
-def _frequent_filter(texts: DataFrame, least: int) -> np.ndarray:
-    """Bits set for the hash of every word and pair that occurs ``least`` times or more.
-    The driver gets at most ``FILTER_BITS`` / 64 numbers."""
-    counts = texts.mapInArrow(_pair_counts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    place = F.floor(F.pmod("key", F.lit(FILTER_BITS)) / 64).cast("int").alias("place")
-    marks = counts.groupBy(place).agg(F.expr("bit_or(shiftleft(1L, CAST(pmod(key, 64) AS INT)))").alias("bits")).toArrow()
-    bits = np.zeros(FILTER_BITS // 64, np.int64)
-    bits[marks.column("place").to_numpy()] = marks.column("bits").to_numpy()
-    return bits
+def _frequent_filter(texts: DataFrame, least: int, longest: int) -> np.ndarray:
+    """Bits set for the hash of every word and phrase that occurs ``least`` times or more.
+    The driver gets no more than the filter."""
+    counts = texts.mapInArrow(_hash_counts(longest), "part int, counts binary")
+    marks = counts.groupBy("part").applyInArrow(_frequent_places(least), "part int, marks binary").toArrow()
+    bits = np.zeros((1 << GROUP_BITS, 1 << (FILTER_BITS - GROUP_BITS - 3)), np.uint8)
+    for part, own in zip(marks.column("part").to_pylist(), marks.column("marks").to_pylist()):
+        bits[part] = np.frombuffer(own, np.uint8)
+    return bits.reshape(-1)
 
 
 def _phrase_counts(frequent, longest: int):
+    """Texts and counts of the words and phrases that pass the filter, and the number of all words."""
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = frequent.value
 
         def marked(keys: np.ndarray) -> np.ndarray:
-            bit = keys.view(np.int64) % FILTER_BITS
-            return (bits[bit // 64] >> (bit % 64)) & 1 == 1
+            bit = keys >> np.uint64(64 - FILTER_BITS)
+            return (keys > 0) & ((bits[bit >> np.uint64(3)] >> (np.uint64(7) - (bit & np.uint64(7))).astype(np.uint8)) & 1 == 1)
 
         def rows(shard, language, phrases, counts):
             return pa.RecordBatch.from_arrays([shard.languages.take(pa.array(language)), phrases, pa.array(counts.astype(np.int64))], names=["lang", "phrase", "n"])
 
-        for shard in _shards(batches):
+        def found(shard) -> Iterator[pa.RecordBatch]:
             keys, places = shard.word_keys(), shard.places
             counts = np.bincount(places, minlength=len(keys))[1:]
             totals = np.bincount(shard.language, counts, len(shard.languages))
@@ -180,16 +247,34 @@ def _phrase_counts(frequent, longest: int):
 
             # Phrases hold frequent pairs only: cut between all other neighbours, and leave single words out.
             joined = np.zeros(len(places) + 1, bool)
-            if len(places) > 1:
-                joined[1:-1] = (places[:-1] > 0) & (places[1:] > 0) & marked(pair_keys(keys[places[:-1]], keys[places[1:]]))
+            if longest > 1 and len(places):
+                joined[1:] = marked(list(phrase_keys(keys[places], 2))[1])
             kept = np.flatnonzero(joined[:-1] | joined[1:])
             ends = ~joined[1:][kept]
             cut = np.zeros(len(kept) + int(ends.sum()), np.int64)
             cut[np.arange(len(kept)) + np.cumsum(ends) - ends] = places[kept]
-            for length, place, count in phrase_intervals(cut, longest):
-                numbers = cut[place] - 1
+            hashes = phrase_keys(keys[cut], longest)
+            next(hashes)
+            for (length, place, count), own in zip(phrase_intervals(cut, longest), hashes):
+                passing = marked(own[place])
+                place, count = place[passing], count[passing]
                 words = [shard.words.take(pa.array(cut[place + k] - 1)) for k in range(length)]
-                yield rows(shard, shard.language[numbers], pc.binary_join_element_wise(*words, " "), count)
+                yield rows(shard, shard.language[cut[place] - 1], pc.binary_join_element_wise(*words, " "), count)
+
+        def added(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = pa.Table.from_batches(held).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
+            yield from sums.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"]).to_batches(max_chunksize=1 << 16)
+
+        held, size = [], 0
+        for shard in _shards(batches):
+            for part in found(shard):
+                held.append(part)
+                size += len(part)
+            if size >= HELD_PHRASES:
+                yield from added(held)
+                held, size = [], 0
+        if held:
+            yield from added(held)
 
     return counted
 
@@ -209,7 +294,7 @@ def collocations(documents: DataFrame, least: int = 100, longest: int = 5, per_l
     go to the more frequent phrase, then by the bytes of the phrase.
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    frequent = documents.sparkSession.sparkContext.broadcast(_frequent_filter(texts, least))
+    frequent = documents.sparkSession.sparkContext.broadcast(_frequent_filter(texts, least, longest))
     counted = texts.mapInArrow(_phrase_counts(frequent, longest), "lang string, phrase string, n long")
     known = stored(counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= least)), "phrases")
 

@@ -7,8 +7,10 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from spreadledger.llm import collocations as counting
 from spreadledger.llm.collocations import collocations
 from spreadledger.llm.filter_audit import audit_filters, positional_popcounts
 from spreadledger.llm.quality import fit_quality, learn_quality, score_quality, spread_passages
@@ -58,6 +60,41 @@ def test_phrases_equal_a_plain_count(spark, least, per_language):
     assert found == _phrases(ODD_TEXTS, least, 5, per_language)
 
 
+class Sent:
+    """What tasks read of a broadcast value."""
+
+    def __init__(self, value):
+        self.value = value
+
+
+def _filter(batches, least, longest):
+    bits = np.zeros((1 << counting.GROUP_BITS, 1 << (counting.FILTER_BITS - counting.GROUP_BITS - 3)), np.uint8)
+    rows = [row for batch in counting._hash_counts(longest)(iter(batches)) for row in zip(*batch.to_pydict().values())]
+    for part in {row[0] for row in rows}:
+        own = [pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([counts])], names=["part", "counts"]) for p, counts in rows if p == part]
+        (marks,) = counting._frequent_places(least)(iter(own))
+        bits[part] = np.frombuffer(marks.column("marks")[0].as_py(), np.uint8)
+    return bits.reshape(-1)
+
+
+@pytest.mark.parametrize("least", [20, 300])
+def test_tasks_pass_on_frequent_phrases_only(monkeypatch, least):
+    """All pairs of ten words are frequent here, most longer phrases are not."""
+    words = np.random.default_rng(1).choice(list("abcdefghij"), 4000)
+    text = " ".join(words) + "." + " x y z" * 400
+    batches = [pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array([part])], names=["lang", "text"]) for part in (text, text)]
+    bits = _filter(batches, least, 5)
+    monkeypatch.setattr(counting, "HELD_HASHES", 1000)
+    assert (_filter(batches, least, 5) == bits).all()
+
+    counts = Counter()
+    for own in (list(words), ["x", "y", "z"] * 400):
+        counts.update(" ".join(own[i : i + k]) for k in range(1, 6) for i in range(len(own) - k + 1))
+    expected = {phrase: 2 * n for phrase, n in counts.items() if 2 * n >= min(least, 255)} | {None: 2 * (4000 + 1200)}
+    found = [row for batch in counting._phrase_counts(Sent(bits), 5)(iter(batches)) for row in zip(*batch.to_pydict().values())]
+    assert {phrase: n for _, phrase, n in found} == expected and len(found) == len(expected)
+
+
 def test_no_documents_have_no_phrases_and_no_audit(spark):
     nothing = spark.createDataFrame([], DOCUMENTS)
     assert collocations(nothing).count() == 0
