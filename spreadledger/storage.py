@@ -6,6 +6,7 @@ whole file or none. Paths are resolved by Spark's own file systems.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,8 +24,16 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, in order; none for a missing one."""
-    storage, location = _open(spark, folder)
-    return sorted(entry.getPath().getName() for entry in storage.listStatus(location)) if storage.exists(location) else []
+    storage, _ = _open(spark, folder)
+    plain = re.sub(r"([\\*?^{}\[\]])", r"\\\1", folder.rstrip("/"))
+    found = storage.globStatus(spark._jvm.org.apache.hadoop.fs.Path(f"{plain}/*"))
+    if not found:
+        return []
+    # All paths come as one text, as a call to the JVM for each name adds up in a folder of many versions.
+    parent = found[0].getPath().getParent().toString().rstrip("/")
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    listed = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(listed[len(parent) + 2 : -1].split(f",{parent}/"))
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import csv
 import datetime as dt
 import zipfile
@@ -132,3 +133,17 @@ def test_repair_rebuilds_only_slots_that_missed_a_snapshot(spark, scratch):
     assert rows == [("0000", 1, 2, 0, 1), ("0020", 0, 1, 0, 0)]
     assert spark_rows(read_report(spark, scratch)) == spark_rows(spread_report_slots(landed))
     assert repair_spread_report(landed, scratch).count() == 0
+
+
+def test_names_of_a_folder_come_without_a_call_for_each(spark, scratch, monkeypatch):
+    from py4j.java_gateway import JavaMember
+
+    folder = f"{scratch}/a{{b,c}} [1]*,x"
+    expected = sorted([f"{i:08}.current" for i in range(60)] + ["a,b", "c d", ".hidden", "{e}"])
+    os.makedirs(folder)
+    for name in expected:
+        open(f"{folder}/{name}", "w").close()
+    calls, call = [], JavaMember.__call__
+    monkeypatch.setattr(JavaMember, "__call__", lambda self, *args: calls.append(self.name) or call(self, *args))
+    assert storage.names(spark, folder) == expected and len(calls) < 30
+    assert storage.names(spark, f"{scratch}/missing") == []
