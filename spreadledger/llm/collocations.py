@@ -9,6 +9,10 @@ their counts, without comparing texts. Counts of shards are then added up.
 Most phrases of a corpus are rare, and only frequent ones matter. So all phrases are
 counted first by a short hash, many in one row, and texts of phrases are written only
 where the count of the hash is high enough.
+
+A frequent phrase stands in most parts of a corpus, and every task that meets it passes on
+a count of its own. So texts of phrases are counted by a few long tasks for each core, however
+large the corpus is, and a task keeps adding to the counts of the phrases it has met.
 """
 
 from __future__ import annotations
@@ -34,9 +38,13 @@ GROUP_BITS, NUMBER_BITS, COUNT_BITS = 10, 24, 8
 #: Hashes that a task counts before it passes them on.
 HELD_HASHES = 1 << 22
 
-#: Rows of phrases that a task adds up before it passes them on.
+#: Rows of phrases that a task holds before it adds them up. Sums that fill less than half of
+#: that stay in the task.
 HELD_PHRASES = 1 << 20
 
+#: Tasks for each core that count texts of phrases: enough to even out slow ones.
+TASKS_PER_CORE = 2
+
 #: Places of the filter that marks frequent phrases: 8 MB, however large the corpus.
 #: Where it fills up it lets rare phrases pass, which costs time but changes no result.
 FILTER_BITS = 26
@@ -261,9 +269,9 @@ def _phrase_counts(frequent, longest: int):
                 words = [shard.words.take(pa.array(cut[place + k] - 1)) for k in range(length)]
                 yield rows(shard, shard.language[cut[place] - 1], pc.binary_join_element_wise(*words, " "), count)
 
-        def added(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def added(held: list[pa.RecordBatch]) -> pa.Table:
             sums = pa.Table.from_batches(held).group_by(["lang", "phrase"], use_threads=False).aggregate([("n", "sum")])
-            yield from sums.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"]).to_batches(max_chunksize=1 << 16)
+            return sums.select(["lang", "phrase", "n_sum"]).rename_columns(["lang", "phrase", "n"])
 
         held, size = [], 0
         for shard in _shards(batches):
@@ -271,14 +279,30 @@ def _phrase_counts(frequent, longest: int):
                 held.append(part)
                 size += len(part)
             if size >= HELD_PHRASES:
-                yield from added(held)
-                held, size = [], 0
+                sums = added(held)
+                if len(sums) > HELD_PHRASES // 2:
+                    # The phrases met most often are the likeliest to come again, so the rarer half leaves.
+                    counts = sums.column("n").to_numpy()
+                    rarer = counts <= np.median(counts)
+                    yield from sums.filter(pa.array(rarer)).to_batches(max_chunksize=1 << 16)
+                    sums = sums.filter(pa.array(~rarer))
+                held, size = sums.to_batches(), len(sums)
         if held:
-            yield from added(held)
+            yield from added(held).to_batches(max_chunksize=1 << 16)
 
     return counted
 
 
+def _frequent_phrases(texts: DataFrame, least: int, longest: int) -> DataFrame:
+    """Counts by task of all words and phrases that may occur ``least`` times or more, and
+    of all words of each language, where the phrase is null."""
+    context = texts.sparkSession.sparkContext
+    frequent = context.broadcast(_frequent_filter(texts, least, longest))
+    # Cores are counted only now, as a cluster may have grown while the filter was made.
+    tasks = texts.coalesce(TASKS_PER_CORE * context.defaultParallelism)
+    return tasks.mapInArrow(_phrase_counts(frequent, longest), "lang string, phrase string, n long")
+
+
 def collocations(documents: DataFrame, least: int = 100, longest: int = 5, per_language: int = 2000) -> DataFrame:
     """The first ``per_language`` phrases of each language by score: ``lang``, ``rank``,
     ``phrase``, ``a``, ``l``, ``r``, ``n`` and ``score``.
@@ -294,8 +318,7 @@ def collocations(documents: DataFrame, least: int = 100, longest: int = 5, per_l
     go to the more frequent phrase, then by the bytes of the phrase.
     """
     texts = documents.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    frequent = documents.sparkSession.sparkContext.broadcast(_frequent_filter(texts, least, longest))
-    counted = texts.mapInArrow(_phrase_counts(frequent, longest), "lang string, phrase string, n long")
+    counted = _frequent_phrases(texts, least, longest)
     known = stored(counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("phrase").isNull() | (F.col("n") >= least)), "phrases")
 
     words = F.split("phrase", " ")

@@ -95,6 +95,33 @@ def test_tasks_pass_on_frequent_phrases_only(monkeypatch, least):
     assert {phrase: n for _, phrase, n in found} == expected and len(found) == len(expected)
 
 
+@pytest.mark.parametrize("held", [200, 1000])
+def test_a_task_adds_to_the_phrases_it_has_met(monkeypatch, held):
+    """Sixty shards of the same phrases, and of rare ones that fill up the smaller table."""
+    monkeypatch.setattr(counting, "SHARD_BYTES", 1)
+    monkeypatch.setattr(counting, "HELD_PHRASES", held)
+    texts = [f"a b c d e f g. x{i} y{i} z{i}" for i in range(60)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array([text])], names=["lang", "text"]) for text in texts]
+    everything = np.full(1 << (counting.FILTER_BITS - 3), 255, np.uint8)
+    found = [row[1:] for batch in counting._phrase_counts(Sent(everything), 3)(iter(batches)) for row in zip(*batch.to_pydict().values())]
+
+    counts = Counter({None: 600})
+    for own in (piece.split() for text in texts for piece in text.split(".")):
+        counts.update(" ".join(own[i : i + k]) for k in range(1, 4) for i in range(len(own) - k + 1))
+    sums = Counter()
+    for phrase, n in found:
+        sums[phrase] += n
+    assert sums == counts
+    assert len(found) == len(counts)
+
+
+def test_rows_of_phrases_do_not_grow_with_the_parts_of_a_corpus(spark):
+    texts = spark.range(0, 64, 1, 64).selectExpr("'en' AS lang", "'new york is in new york' AS text")
+    found = counting._frequent_phrases(texts, 10, 5).groupBy("phrase").agg({"n": "sum", "*": "count"}).collect()
+    assert {row["phrase"]: row["sum(n)"] for row in found}["new york"] == 128
+    assert max(row["count(1)"] for row in found) <= counting.TASKS_PER_CORE * spark.sparkContext.defaultParallelism < 64
+
+
 def test_no_documents_have_no_phrases_and_no_audit(spark):
     nothing = spark.createDataFrame([], DOCUMENTS)
     assert collocations(nothing).count() == 0
